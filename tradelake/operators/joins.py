@@ -1,0 +1,49 @@
+"""Lookup joins that stay balanced when a few keys carry a large share of the fact rows.
+
+A sort-merge join sends every row of one key to one task. Keys holding at least ``hot_rows`` fact
+rows are found first with one map-side-combined count; there can be at most ``rows / hot_rows`` of
+them, and their list is collected only after checking it is within ``max_hot_keys``. Fact rows of
+those keys join the matching dimension rows through a broadcast (bounded by the same list), so they
+never meet in one task; all other rows take the ordinary shuffle join. Above ``max_hot_keys`` the
+split is skipped and the join is left to adaptive execution, which splits skewed partitions itself.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(fact: DataFrame, key: str, hot_rows: int, max_hot_keys: int) -> list | None:
+    """Keys held by at least ``hot_rows`` fact rows, or None when there are more than ``max_hot_keys``."""
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= F.lit(hot_rows))
+    found = counts.select(key).limit(max_hot_keys + 1).collect()
+    if len(found) > max_hot_keys:
+        return None
+    return [r[0] for r in found]
+
+
+def lookup(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    dim_key: str | None = None,
+    hot_rows: int = 5_000_000,
+    max_hot_keys: int = 10_000,
+) -> DataFrame:
+    """``fact`` left-joined to ``columns`` of ``dim`` on ``key`` (dim must have one row per key).
+
+    Unmatched fact rows keep NULLs. Hot keys are joined through a bounded broadcast (see module doc).
+    """
+    dim_key = dim_key or key
+    side = dim.select(F.col(dim_key).alias(key), *columns)
+    hot = hot_keys(fact, key, hot_rows, max_hot_keys)
+    if not hot:
+        return fact.join(side, key, "left")
+    is_hot = F.col(key).isin(hot)
+    hot_part = fact.where(is_hot).join(F.broadcast(side.where(is_hot)), key, "left")
+    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(side.where(~is_hot), key, "left")
+    return hot_part.unionByName(cold_part)
