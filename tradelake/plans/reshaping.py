@@ -288,3 +288,32 @@ FROM customers
 
 def customer_contact_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_contact_text(Tables(spark, folder).customers)
+
+
+# --------------------------------------------------------------------------- static branch pivot
+
+BRANCH_IDS = (2, 3, 4, 5, 6)
+
+
+def monthly_branch_pivot(
+    invoices: DataFrame, invoice_lines: DataFrame, customers: DataFrame, branch_ids=BRANCH_IDS
+) -> DataFrame:
+    """Quantity per month start with one column per named branch (a fixed list of customers).
+
+    Columns are the branch labels cut from the names, in the order of ``branch_ids``; a cell is the
+    month's summed quantity (NULL quantity as 0) and NULL when the branch bought nothing that month.
+    """
+    ids = [int(i) for i in branch_ids]
+    branches = customers_once(customers).where(F.col("customer_id").isin(ids))
+    labels = {r.customer_id: r.label for r in branches.select("customer_id", branch_label(F.col("customer_name")).alias("label")).collect()}
+    present = [(str(i), labels[i] or str(i)) for i in ids if i in labels]
+    lines = customer_line_quantities(invoices, invoice_lines).where(F.col("customer_id").isin(ids)).withColumn(
+        "branch", F.col("customer_id").cast("string")
+    )
+    quantity = F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")
+    return pivot_sum(lines, ["month_start"], "branch", present, quantity)
+
+
+def monthly_branch_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return monthly_branch_pivot(t.invoices, t.invoice_lines, t.customers)
