@@ -61,3 +61,14 @@ def assert_same_bag(df, folder: str, sql: str) -> int:
         only_d = list((b - a).items())[:5]
         raise AssertionError(f"rows differ ({len(s_rows)} vs {len(d_rows)}): spark-only {only_s} duckdb-only {only_d}")
     return len(s_rows)
+
+
+def physical_plan(df) -> str:
+    """The formatted physical plan of a DataFrame, as printed by ``explain``."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same_bag
+from tests.oracle import assert_same_bag, physical_plan
 from tradelake.plans import hotel
 from tradelake.tables import Tables
 
@@ -92,7 +92,7 @@ def test_clustered_write_keeps_rows_and_prunes(spark, odd_dir, tmp_path):
     back = hotel.bookings_clustered_write(spark, b, path)
     assert back.exceptAll(b).count() == 0 and b.exceptAll(back).count() == 0
     one_month = read_date_range(spark, path, "begin_date", dt.date(2015, 3, 1), dt.date(2015, 3, 31))
-    plan = one_month._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(one_month)
     assert "PartitionFilters: [isnotnull(begin_month" in plan and "2015-03" in plan
     files = [r[0] for r in one_month.select(F.input_file_name()).distinct().collect()]
     assert files and all("begin_month=2015-03" in f for f in files)

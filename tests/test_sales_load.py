@@ -1,6 +1,6 @@
 import pytest
 
-from tests.oracle import assert_same_bag, spark_rows
+from tests.oracle import assert_same_bag, physical_plan, spark_rows
 from tradelake.plans import sales_load as sl
 from tradelake.tables import Tables
 
@@ -24,7 +24,7 @@ def test_hot_key_route_gives_same_rows(spark, sf_mid):
     t = Tables(spark, sf_mid)
     plain = sl.invoice_enriched(t.invoices, t.customers, t.people, t.ref_codes)
     split = sl.invoice_enriched(t.invoices, t.customers, t.people, t.ref_codes, hot_rows=50)
-    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in physical_plan(split)
     assert sorted(spark_rows(plain)[1], key=repr) == sorted(spark_rows(split)[1], key=repr)
 
 

@@ -56,7 +56,11 @@ def sales_snapshot_load(spark: SparkSession, invoices: DataFrame, lines_path: st
     stored = spark.read.parquet(f"{out_dir}/_classified")
     stored.where(F.col("problem").isNotNull()).drop("invoice_month").write.parquet(f"{out_dir}/quarantine")
     clean = stored.where(F.col("problem").isNull()).drop("problem")
-    clean.repartition("invoice_month").write.partitionBy("invoice_month").parquet(f"{out_dir}/invoice_lines")
+    # range partitioning splits a month holding many lines over several writers
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean.repartitionByRange(n, "invoice_month", "invoice_line_id").write.partitionBy("invoice_month").parquet(
+        f"{out_dir}/invoice_lines"
+    )
     return spark.read.parquet(f"{out_dir}/invoice_lines").select(*lines.columns)
 
 
