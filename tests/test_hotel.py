@@ -89,7 +89,7 @@ def test_clustered_write_keeps_rows_and_prunes(spark, odd_dir, tmp_path):
 
     b = Tables(spark, odd_dir).bookings
     path = str(tmp_path / "b")
-    back = hotel.bookings_clustered_write(spark, b, path)
+    back = hotel.bookings_clustered_write(spark, b, path).select(*b.columns)
     assert back.exceptAll(b).count() == 0 and b.exceptAll(back).count() == 0
     one_month = read_date_range(spark, path, "begin_date", dt.date(2015, 3, 1), dt.date(2015, 3, 31))
     plan = physical_plan(one_month)

@@ -75,4 +75,5 @@ def catalog_table_read(spark: SparkSession, folder: str, name: str = "customers"
 
 
 def catalog_table_read_job(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_table_read(spark, folder, "spark_catalog.sales.customers")
+    """Customer keys and names read through the three-part name."""
+    return catalog_table_read(spark, folder, "spark_catalog.sales.customers").select("customer_id", "customer_name")

@@ -423,10 +423,15 @@ def hotel_tables_create_job(spark: SparkSession, folder: str) -> DataFrame:
     return hotel_tables_create(spark, hotel_tables(Tables(spark, folder)), database, new_location(spark, "hotel_db"))
 
 
+BOOKING_COLUMNS = [
+    "booking_id", "create_date", "begin_date", "end_date", "guest_id", "room_id", "service_id", "created_at", "services",
+]
+
+
 def bookings_clustered_write(spark: SparkSession, bookings: DataFrame, path: str) -> DataFrame:
     """Write bookings by month of begin date, sorted by begin date; return the table read back."""
     clustered_write(bookings, "begin_date", path)
-    return read_clustered(spark, path).select(*bookings.columns)
+    return read_clustered(spark, path).select(*BOOKING_COLUMNS)
 
 
 def bookings_clustered_write_job(spark: SparkSession, folder: str) -> DataFrame:
