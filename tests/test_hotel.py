@@ -67,7 +67,7 @@ def test_validation_partitions_every_row(spark, odd_dir, tmp_path):
     for name, r in out.items():
         assert r.rows_in == tables[name].distinct().count()
         assert r.rows_kept + r.rows_quarantined == r.rows_in
-    clean = spark.read.parquet(str(tmp_path / "v" / "clean" / "bookings"))
+    clean = hotel.clean_table(spark, str(tmp_path / "v"), "bookings")
     # no kept booking is reported by any booking check
     bad = hotel.booking_check_rules(tables["bookings"]).where("rule = 'create_before_begin'").select(F.col("row_key").alias("booking_id"))
     assert clean.join(bad, "booking_id", "left_semi").count() == 0

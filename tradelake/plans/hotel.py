@@ -356,38 +356,35 @@ def failed_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def hotel_contract_validation(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Check every hotel table, write clean tables and quarantined rows (with their failed rules).
 
-    Exact repeated rows are collapsed first. The failures are computed and checkpointed before any
-    output is written, so a check that cannot run leaves nothing behind. Returns per table the rows
-    in, kept and quarantined.
+    Exact repeated rows are collapsed first and the collapsed tables are checkpointed, so every check
+    and the written output see the same rows. The failures are computed and checkpointed before any
+    output is written, so a check that cannot run leaves nothing behind. Each table is written once,
+    split into ``<out_dir>/<table>/quarantined=false`` (the clean table) and ``quarantined=true``
+    (failing rows with ``failed_rules``). Returns per table the rows in, kept and quarantined.
     """
-    collapsed = {name: df.distinct() for name, df in tables.items()}
+    collapsed = {name: df.distinct().checkpoint(eager=True) for name, df in tables.items()}
     failures = (
         failed_keys(collapsed)
         .groupBy("table_name", "key_value")
         .agg(F.sort_array(F.collect_set("rule")).alias("failed_rules"))
         .checkpoint(eager=True)
     )
-    summary = []
     for name, key in TABLE_KEYS.items():
         mine = failures.where(F.col("table_name") == name).select(F.col("key_value").alias(key), "failed_rules")
         rows = collapsed[name]
+        rules = F.when(F.col(f"r.{key}").isNull(), F.array(F.lit("primary_key"))).otherwise(F.col("f.failed_rules"))
         marked = rows.alias("r").join(mine.alias("f"), F.col(f"r.{key}").eqNullSafe(F.col(f"f.{key}")), "left").select(
-            "r.*", F.when(F.col(f"r.{key}").isNull(), F.array(F.lit("primary_key"))).otherwise(F.col("f.failed_rules")).alias("failed_rules")
+            "r.*", rules.alias("failed_rules"), rules.isNotNull().alias("quarantined")
         )
-        marked.where(F.col("failed_rules").isNull()).drop("failed_rules").write.parquet(f"{out_dir}/clean/{name}")
-        marked.where(F.col("failed_rules").isNotNull()).write.parquet(f"{out_dir}/quarantine/{name}")
-        clean = spark.read.parquet(f"{out_dir}/clean/{name}")
-        held = spark.read.parquet(f"{out_dir}/quarantine/{name}")
-        written = clean.select(F.lit(False).alias("held")).unionByName(held.select(F.lit(True).alias("held")))
-        summary.append(
-            written.agg(
-                F.count_if(~F.col("held")).alias("rows_kept"), F.count_if(F.col("held")).alias("rows_quarantined")
-            ).select(F.lit(name).alias("table_name"), "rows_kept", "rows_quarantined")
-        )
-    out = summary[0]
-    for s in summary[1:]:
-        out = out.unionByName(s)
-    return out.select(
+        marked.write.partitionBy("quarantined").parquet(f"{out_dir}/{name}")
+    written = None
+    for name in TABLE_KEYS:
+        part = spark.read.parquet(f"{out_dir}/{name}").select(F.lit(name).alias("table_name"), "quarantined")
+        written = part if written is None else written.unionByName(part)
+    counts = written.groupBy("table_name").agg(
+        F.count_if(~F.col("quarantined")).alias("rows_kept"), F.count_if(F.col("quarantined")).alias("rows_quarantined")
+    )
+    return counts.select(
         "table_name",
         (F.col("rows_kept") + F.col("rows_quarantined")).cast("bigint").alias("rows_in"),
         F.col("rows_kept").cast("bigint"),
@@ -395,6 +392,11 @@ def hotel_contract_validation(spark: SparkSession, tables: dict[str, DataFrame],
     )
 
 
+def clean_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A validated hotel table without its quarantined rows."""
+    return spark.read.parquet(f"{out_dir}/{name}/quarantined=false").drop("failed_rules")
+
+
 def hotel_contract_validation_job(spark: SparkSession, folder: str) -> DataFrame:
     return hotel_contract_validation(spark, hotel_tables(Tables(spark, folder)), new_location(spark, "hotel_validation"))
 

@@ -17,6 +17,7 @@ from tradelake.functions.semistructured import FEED_COLUMNS
 from tradelake.operators.changes import next_state
 from tradelake.plans.feed import merge_feed
 from tradelake.sources.xml_feed import malformed_feed, shred_feed
+from tradelake.streaming.commits import latest_commit, record_commit
 
 FEED_SCHEMA = "feed_id bigint, file_name string, received_at timestamp_ntz, body string"
 ORDER_FIELDS = ("received_at", "feed_id", "item_position")
@@ -28,13 +29,6 @@ def _winners(items: DataFrame) -> DataFrame:
 def _batch_path(base: str, batch_id: int) -> str:
     return f"{base}/batch={batch_id:012d}"
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
 def start_feed_stream(
     spark: SparkSession,
     feed_source: str,
@@ -53,11 +47,12 @@ def start_feed_stream(
             "__name_key", F.lower(F.rtrim(F.col("stock_item_name")))
         )
         previous = _batch_path(winners_dir, batch_id - 1)
-        if batch_id > 0 and _exists(spark, previous):
+        if batch_id > 0:
             new = new.select("__name_key", *ORDER_FIELDS, *FEED_COLUMNS).unionByName(spark.read.parquet(previous))
         _winners(new).write.mode("overwrite").parquet(_batch_path(winners_dir, batch_id))
         winners = spark.read.parquet(_batch_path(winners_dir, batch_id)).select("__name_key", *FEED_COLUMNS)
         next_state(merge_feed(base_items, winners)).write.mode("overwrite").parquet(_batch_path(tables_dir, batch_id))
+        record_commit(spark, tables_dir, batch_id)
 
     feed = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_source)
     writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -67,8 +62,7 @@ def start_feed_stream(
 def latest_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stock item table written by the newest batch."""
     tables = f"{out_dir}/stock_items"
-    newest = spark.read.parquet(tables).select(F.max("batch")).first()[0]
-    return spark.read.parquet(_batch_path(tables, newest))
+    return spark.read.parquet(_batch_path(tables, latest_commit(spark, tables)))
 
 def item_feed_stream_upsert(
     spark: SparkSession, feed_source: str, stock_items: DataFrame, out_dir: str, files_per_batch: int = 1

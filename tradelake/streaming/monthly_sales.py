@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.streaming.commits import latest_commit, record_commit
 from tradelake.tables import INVOICE_LINES_SCHEMA
 
 BATCH_PREFIX = "batch="
@@ -59,7 +60,12 @@ def start_monthly_sales_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _monthly_result(batch, months).write.mode("overwrite").parquet(f"{result_dir}/{BATCH_PREFIX}{batch_id:012d}")
+        # the aggregate is written whole first, so every state partition is read and committed
+        staged = f"{result_dir}/_state/{BATCH_PREFIX}{batch_id:012d}"
+        batch.write.mode("overwrite").parquet(staged)
+        current = batch.sparkSession.read.parquet(staged)
+        _monthly_result(current, months).write.mode("overwrite").parquet(f"{result_dir}/{BATCH_PREFIX}{batch_id:012d}")
+        record_commit(batch.sparkSession, result_dir, batch_id)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -68,7 +74,7 @@ def start_monthly_sales_stream(
 
 def latest_result(spark: SparkSession, result_dir: str) -> DataFrame:
     """The monthly table published by the newest completed batch."""
-    found = spark.read.parquet(result_dir).select(F.max("batch").alias("b")).first()["b"]
+    found = latest_commit(spark, result_dir)
     return spark.read.parquet(f"{result_dir}/{BATCH_PREFIX}{found:012d}")
 
 
