@@ -40,6 +40,28 @@ def max_length_violations(df: DataFrame, table: str, key: str, limits: Mapping[s
     return _union(parts)
 
 
+def column_rule_violations(
+    df: DataFrame, table: str, key: str, not_null: Sequence[str], limits: Mapping[str, int]
+) -> DataFrame:
+    """NOT NULL and length violations of one table in a single scan.
+
+    Each row yields an array of its (column_name, rule) failures, which is exploded; rows without
+    failures yield nothing. Output: (table_name, row_key, column_name, rule).
+    """
+    checks = [F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.lit("not_null").alias("rule"))) for c in not_null]
+    checks += [
+        F.when(F.length(F.col(c)) > F.lit(n), F.struct(F.lit(c).alias("column_name"), F.lit("max_length").alias("rule")))
+        for c, n in limits.items()
+    ]
+    failed = F.filter(F.array(*checks), lambda v: v.isNotNull())
+    return (
+        df.select(F.col(key).alias("row_key"), failed.alias("failed"))
+        .where(F.size("failed") > F.lit(0))
+        .select(F.lit(table).alias("table_name"), "row_key", F.explode("failed").alias("v"))
+        .select("table_name", "row_key", "v.column_name", "v.rule")
+    )
+
+
 def primary_key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
     """(table_name, key_value, row_count) for key values that are NULL or held by several rows."""
     counts = df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("row_count"))

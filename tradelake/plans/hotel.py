@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from tradelake.operators.contracts import (
     apply_defaults,
     check_violations,
+    column_rule_violations,
     foreign_key_violations,
-    max_length_violations,
-    not_null_violations,
     primary_key_violations,
     unique_text_violations,
 )
@@ -96,11 +95,10 @@ MAX_LENGTH = {
 
 def hotel_column_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking a NOT NULL rule or a text length limit: (table_name, row_key, column_name, rule)."""
-    parts = []
-    for name, key in TABLE_KEYS.items():
-        parts.append(not_null_violations(tables[name], name, key, NOT_NULL[name]))
-        if name in MAX_LENGTH:
-            parts.append(max_length_violations(tables[name], name, key, MAX_LENGTH[name]))
+    parts = [
+        column_rule_violations(tables[name], name, key, NOT_NULL[name], MAX_LENGTH.get(name, {}))
+        for name, key in TABLE_KEYS.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.dates import month_start
+from tradelake.functions.money import money_sum
 from tradelake.functions.text import branch_label, contains_ci, quote_label, text_key
 from tradelake.operators.reshape import TooManyLabels, discover_labels, pivot_sum, unpivot_non_null
 from tradelake.tables import Tables, codes_of_type, customers_once
@@ -33,7 +34,7 @@ def customer_monthly_quantity(invoices: DataFrame, invoice_lines: DataFrame) ->
     """Quantity (NULL as 0) and exact sales per customer and month: the long form of the pivots."""
     return customer_line_quantities(invoices, invoice_lines).groupBy("customer_id", "month_start").agg(
         F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("bigint").alias("quantity"),
-        F.sum("extended_price").cast("decimal(28,2)").alias("total_extended_price"),
+        money_sum(F.col("extended_price")).alias("total_extended_price"),
     )
 
 

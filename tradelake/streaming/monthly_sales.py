@@ -1,8 +1,8 @@
 """Monthly sales kept current from invoice lines arriving as a stream.
 
 Lines are joined to the invoice dimension (stream-static join; lines of unknown invoices drop out)
-and aggregated per (year, month) of the invoice date in Spark's state store: exact price sum, price
-count and extended-price sum. There is no watermark: a line edited months later still counts for
+and aggregated per (year, month) of the invoice date in Spark's state store: exact price and
+extended-price sums in cents, and the price count. There is no watermark: a line edited months later still counts for
 its invoice's month, and the state stays small (one entry per month). Each micro-batch publishes
 the whole monthly table, including months whose invoices have no lines yet, to a folder named by
 the batch id; a replayed batch rewrites the same folder, so a restart from the checkpoint neither
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.functions.money import from_units, to_units
 from tradelake.streaming.commits import latest_commit, record_commit
 from tradelake.tables import INVOICE_LINES_SCHEMA
 
@@ -24,8 +25,8 @@ def _monthly_result(state: DataFrame, months: DataFrame) -> DataFrame:
     return months.join(state, ["sale_year", "sale_month"], "left").select(
         "sale_year",
         "sale_month",
-        F.try_divide(F.col("price_sum").cast("double"), F.col("price_count").cast("double")).alias("avg_unit_price"),
-        F.col("extended_sum").cast("decimal(28,2)").alias("total_extended_price"),
+        F.try_divide(from_units(F.col("price_cents")).cast("double"), F.col("price_count").cast("double")).alias("avg_unit_price"),
+        from_units(F.col("extended_cents")).alias("total_extended_price"),
     )
 
 
@@ -53,9 +54,9 @@ def start_monthly_sales_stream(
         lines.join(inv, "invoice_id")
         .groupBy("sale_year", "sale_month")
         .agg(
-            F.sum("unit_price").alias("price_sum"),
+            F.sum(to_units(F.col("unit_price"))).alias("price_cents"),
             F.count("unit_price").alias("price_count"),
-            F.sum("extended_price").alias("extended_sum"),
+            F.sum(to_units(F.col("extended_price"))).alias("extended_cents"),
         )
     )
 
