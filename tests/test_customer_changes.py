@@ -55,3 +55,11 @@ def test_delete_and_update_touch_only_the_lowest_match(spark):
     updated = next_state(cc.customer_test_update(df)).orderBy("customer_id", "customer_name").collect()
     assert [r.customer_name for r in updated if r.customer_id == 7] == ["a TEST update", "a TEST update"]
     assert [r.customer_name for r in updated if r.customer_id == 9] == ["b test"]
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_insert_job_matches_sql(spark, request, which):
+    from tests.oracle import assert_same_bag
+
+    folder = request.getfixturevalue(which)
+    assert assert_same_bag(cc.customer_test_insert_job(spark, folder), folder, cc.CUSTOMER_TEST_INSERT_SQL) == 5

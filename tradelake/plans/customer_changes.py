@@ -124,3 +124,17 @@ def customer_test_insert_job(spark: SparkSession, folder: str) -> DataFrame:
     customers = Tables(spark, folder).customers
     _, inserted = _step(customer_test_insert(customers), customers, new_location(spark, "customer_test_insert"))
     return inserted.select(*customers.columns, ACTION)
+
+
+TEST_COPIES_CTE_SQL = """
+WITH mark AS (SELECT max(customer_id) AS mx FROM customers),
+lowest AS (SELECT DISTINCT customer_id FROM customers ORDER BY customer_id LIMIT 5),
+src AS (SELECT DISTINCT * FROM customers WHERE customer_id IN (SELECT customer_id FROM lowest)),
+inserted AS (
+  SELECT * REPLACE ((SELECT mx FROM mark) + row_number() OVER (ORDER BY customer_id) AS customer_id,
+                    customer_name || ' Test' AS customer_name)
+  FROM src
+)
+"""
+
+CUSTOMER_TEST_INSERT_SQL = TEST_COPIES_CTE_SQL + "SELECT *, 'INSERT' AS action FROM inserted"

@@ -77,3 +77,8 @@ def catalog_table_read(spark: SparkSession, folder: str, name: str = "customers"
 def catalog_table_read_job(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys and names read through the three-part name."""
     return catalog_table_read(spark, folder, "spark_catalog.sales.customers").select("customer_id", "customer_name")
+
+
+CUSTOMERS_AS_STORED_SQL = "SELECT * FROM customers"
+CUSTOMER_SCHEMA_CLONE_SQL = "SELECT * FROM customers WHERE false"
+CATALOG_TABLE_READ_SQL = "SELECT customer_id, customer_name FROM customers"

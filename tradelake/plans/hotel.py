@@ -436,3 +436,8 @@ def bookings_clustered_write(spark: SparkSession, bookings: DataFrame, path: str
 
 def bookings_clustered_write_job(spark: SparkSession, folder: str) -> DataFrame:
     return bookings_clustered_write(spark, Tables(spark, folder).bookings, new_location(spark, "bookings_by_month"))
+
+
+BOOKINGS_CLUSTERED_WRITE_SQL = """
+SELECT booking_id, create_date, begin_date, end_date, guest_id, room_id, service_id, created_at, services FROM bookings
+"""
