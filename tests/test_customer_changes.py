@@ -63,3 +63,13 @@ def test_insert_job_matches_sql(spark, request, which):
 
     folder = request.getfixturevalue(which)
     assert assert_same_bag(cc.customer_test_insert_job(spark, folder), folder, cc.CUSTOMER_TEST_INSERT_SQL) == 5
+
+
+def test_insert_literal_values(spark):
+    from tradelake.operators.changes import insert_values
+
+    # made-up rows for the test
+    target = spark.createDataFrame([(1, "x", 5)], "id long, name string, n int")
+    changed = insert_values(target, [(2, "b,a,c"), (3, None)], ["id", "name"])
+    assert sorted(tuple(r) for r in next_state(changed).collect()) == [(1, "x", 5), (2, "b,a,c", None), (3, None, None)]
+    assert change_rows(changed).count() == 2

@@ -47,6 +47,19 @@ def insert_rows(
     return target.withColumn(ACTION, F.lit(None).cast("string")).unionByName(inserted)
 
 
+def insert_values(target: DataFrame, rows: Sequence[Sequence], columns: Sequence[str] | None = None) -> DataFrame:
+    """Append literal rows given in the order of ``columns`` (default: all target columns).
+
+    Omitted columns are NULL. Returns the next state with ``action`` = 'INSERT' on the new rows.
+    """
+    spark = target.sparkSession
+    names = list(columns or target.columns)
+    schema = ", ".join(f"`{c}` {target.schema[c].dataType.simpleString()}" for c in names)
+    new = spark.createDataFrame([tuple(r) for r in rows], schema)
+    filled = new.select(*[F.col(c) if c in names else _typed_null(target, c).alias(c) for c in target.columns])
+    return target.withColumn(ACTION, F.lit(None).cast("string")).unionByName(filled.withColumn(ACTION, F.lit("INSERT")))
+
+
 def delete_rows(target: DataFrame, hit: Column) -> DataFrame:
     """Mark rows where ``hit`` is true as deleted; an unknown (NULL) test keeps the row."""
     return target.withColumn(ACTION, F.when(F.coalesce(hit, F.lit(False)), F.lit("DELETE")))
