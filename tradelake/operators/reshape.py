@@ -15,13 +15,14 @@ class TooManyLabels(ValueError):
 def discover_labels(df: DataFrame, key: str, label: str, max_labels: int) -> list[tuple[str, str]]:
     """Distinct (key, label) pairs for pivot columns, sorted by label; NULL keys are skipped.
 
-    The count is checked before anything is collected, so only a bounded list reaches the driver.
+    At most ``max_labels + 1`` pairs are collected, so only a bounded list reaches the driver; more
+    than ``max_labels`` is an error, not a truncation.
     """
     pairs = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(label).alias(label))
-    n = pairs.count()
-    if n > max_labels:
-        raise TooManyLabels(f"{n} pivot labels exceed the maximum of {max_labels}")
-    return sorted(((r[0], r[1]) for r in pairs.collect()), key=lambda p: p[1])
+    found = pairs.limit(max_labels + 1).collect()
+    if len(found) > max_labels:
+        raise TooManyLabels(f"more than {max_labels} pivot labels")
+    return sorted(((r[0], r[1]) for r in found), key=lambda p: p[1])
 
 
 def pivot_sum(
