@@ -71,3 +71,22 @@ def test_catalog_names_resolve_to_one_table(spark, sf_mid, sf_small):
     with pytest.raises(Exception):
         cf.catalog_table_read(spark, sf_mid, "sales.no_such_table")
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_round_trip_is_zone_free(spark, tmp_path):
+    import datetime as dt
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # a wall-clock time inside a daylight-saving gap of the session zone
+        df = spark.createDataFrame(
+            [(1, dt.datetime(2015, 3, 8, 2, 30, 0, 120000), dt.date(2015, 3, 8)), (2, dt.datetime(2015, 1, 1), None)],
+            "id long, ts timestamp_ntz, d date",
+        )
+        write_delimited(df, str(tmp_path / "tz"))
+        assert sorted(read_delimited(spark, str(tmp_path / "tz"), df.schema).collect()) == sorted(df.collect())
+        text = "".join(open(p, "rb").read().decode("utf-16-le") for p in glob.glob(str(tmp_path / "tz" / "part-*")))
+        assert "2015-03-08 02:30:00.120000" in text and "2015-01-01 00:00:00.000000" in text
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -246,7 +246,7 @@ SELECT DISTINCT * FROM (
 
 def occupied_rooms(bookings: DataFrame, rooms: DataFrame, at: dt.datetime) -> DataFrame:
     """Bookings active at instant ``at`` (begin <= at <= end, dates taken as midnight) with their room."""
-    instant = F.lit(at).cast("timestamp_ntz")
+    instant = F.to_timestamp_ntz(F.lit(at.strftime("%Y-%m-%d %H:%M:%S.%f")), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
     active = bookings.where(
         (F.col("begin_date").cast("timestamp_ntz") <= instant) & (instant <= F.col("end_date").cast("timestamp_ntz"))
     ).select("booking_id", "begin_date", "end_date", "room_id")

@@ -8,7 +8,8 @@ marker are refused before anything is written.
 
 Reading parses every field as text with the declared column count (a line with another field count
 fails the load) and converts each field to its type; a field that does not convert fails the load
-too, inside the same distributed pass.
+too, inside the same distributed pass (as a parse error under ANSI mode, or through the explicit check
+otherwise). Dates and zone-free timestamps are parsed without any time-zone conversion.
 """
 
 from __future__ import annotations
@@ -47,8 +48,12 @@ def _as_text(field: T.StructField) -> Column:
     if isinstance(t, T.BooleanType):
         return F.when(c, F.lit("1")).when(~c, F.lit("0"))
     if isinstance(t, T.DateType):
-        return F.date_format(c, DATE_FORMAT)
-    if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
+        return c.cast("string")
+    if isinstance(t, T.TimestampNTZType):
+        # the string form drops trailing zeros of the fraction; pad it to six digits, zone-free
+        text = c.cast("string")
+        return F.when(F.instr(text, ".") == 0, F.concat(text, F.lit(".000000"))).otherwise(F.rpad(text, 26, "0"))
+    if isinstance(t, T.TimestampType):
         return F.date_format(c, TIMESTAMP_FORMAT)
     if isinstance(t, T.BinaryType):
         return F.hex(c)
@@ -63,9 +68,9 @@ def _from_text(field: T.StructField) -> Column:
     if isinstance(t, T.BooleanType):
         parsed = F.when(raw == "1", F.lit(True)).when(raw == "0", F.lit(False))
     elif isinstance(t, T.DateType):
-        parsed = F.try_to_timestamp(raw, F.lit(DATE_FORMAT)).cast("date")
+        parsed = F.to_date(raw, DATE_FORMAT)
     elif isinstance(t, T.TimestampNTZType):
-        parsed = F.try_to_timestamp(raw, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+        parsed = F.to_timestamp_ntz(raw, F.lit(TIMESTAMP_FORMAT))
     elif isinstance(t, T.TimestampType):
         parsed = F.try_to_timestamp(raw, F.lit(TIMESTAMP_FORMAT))
     elif isinstance(t, T.BinaryType):
