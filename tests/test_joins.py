@@ -1,0 +1,13 @@
+from tradelake.operators.joins import hot_keys, lookup
+
+
+def test_lookup_with_hot_keys_equals_plain_left_join(spark):
+    # made-up facts: key 1 is hot, key 9 has no dimension row, some keys are NULL
+    facts = [(i, 1 if i % 2 == 0 else (None if i % 7 == 0 else i % 10)) for i in range(500)]
+    fact = spark.createDataFrame(facts, "fact_id long, k long")
+    dim = spark.createDataFrame([(k, f"name {k}") for k in range(9)], "k long, name string")
+    assert hot_keys(fact, "k", 100, 10) == [1]
+    assert hot_keys(fact, "k", 1, 3) is None
+    split = lookup(fact, dim, "k", ["name"], hot_rows=100)
+    plain = fact.join(dim, "k", "left")
+    assert sorted(split.select("fact_id", "k", "name").collect()) == sorted(plain.select("fact_id", "k", "name").collect())
