@@ -27,16 +27,18 @@ def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def classify_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Collapse exact repeats and mark each distinct line row: loaded, conflicting id or orphan.
 
+    One aggregate per line id gathers its distinct row versions (so collapsing repeats and finding
+    conflicting ids share a single shuffle); more than one version marks them all as conflicting.
     Adds ``invoice_month`` (from the invoice) and ``problem`` (NULL for lines to load).
     """
-    distinct = lines.distinct()
-    conflicts = distinct.groupBy("invoice_line_id").count().where(F.col("count") > F.lit(1)).select(
-        "invoice_line_id", F.lit(True).alias("__conflict")
-    )
+    cols = lines.columns
+    versions = lines.groupBy("invoice_line_id").agg(F.collect_set(F.struct(*cols)).alias("versions"))
+    distinct = versions.select(
+        F.explode("versions").alias("row"), (F.size("versions") > F.lit(1)).alias("__conflict")
+    ).select(*[F.col(f"row.{c}").alias(c) for c in cols], "__conflict")
     months = invoices.select("invoice_id", F.date_format("invoice_date", "yyyy-MM").alias("invoice_month"), F.lit(True).alias("__known"))
     return (
-        distinct.join(conflicts, "invoice_line_id", "left")
-        .join(months, "invoice_id", "left")
+        distinct.join(months, "invoice_id", "left")
         .withColumn(
             "problem",
             F.when(F.col("__conflict"), F.lit("conflicting_line_id")).when(F.col("__known").isNull(), F.lit("missing_invoice")),
