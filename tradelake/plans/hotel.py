@@ -250,7 +250,7 @@ def occupied_rooms(bookings: DataFrame, rooms: DataFrame, at: dt.datetime) -> Da
     active = bookings.where(
         (F.col("begin_date").cast("timestamp_ntz") <= instant) & (instant <= F.col("end_date").cast("timestamp_ntz"))
     ).select("booking_id", "begin_date", "end_date", "room_id")
-    room = one_row_per_key(rooms, "room_id").select("room_id", "category", "number")
+    room = one_row_per_key(rooms, "room_id", "category", "number")
     return active.join(room, "room_id").select("booking_id", "begin_date", "end_date", "room_id", "category", "number").orderBy(
         "category"
     )
@@ -275,8 +275,8 @@ WHERE CAST(b.begin_date AS TIMESTAMP) <= TIMESTAMP '2015-06-15 12:00:00'
 def staff_room_guests(people: DataFrame, rooms: DataFrame, bookings: DataFrame, guests: DataFrame) -> DataFrame:
     """Each employee's rooms with their bookings and guest names, over all dates."""
     staff = employees(people).select(F.col("person_id").alias("employee_id"), F.col("full_name").alias("employee_name"))
-    room = one_row_per_key(rooms, "room_id").select("room_id", "number", "category", "employee_id")
-    guest = one_row_per_key(guests, "guest_id").select("guest_id", F.col("fio").alias("guest_name"))
+    room = one_row_per_key(rooms, "room_id", "number", "category", "employee_id")
+    guest = one_row_per_key(guests, "guest_id", "fio").withColumnRenamed("fio", "guest_name")
     return (
         staff.join(room, "employee_id")
         .join(bookings.select("booking_id", "room_id", "guest_id"), "room_id")

@@ -60,7 +60,7 @@ def buyer_labels(
 
     Names equal up to case and trailing blanks share one label key; NULL names get none.
     """
-    names = customers_once(customers).select("customer_id", "customer_name")
+    names = customers_once(customers, "customer_id", "customer_name")
     lines = customer_line_quantities(invoices, invoice_lines)
     if customer_filter is not None:
         names = names.where(customer_filter(F.col("customer_id")))
@@ -185,7 +185,7 @@ ADDRESS_COLUMNS = ("delivery_address_line1", "delivery_address_line2", "postal_a
 
 def customer_address_unpivot(customers: DataFrame, pattern: str) -> DataFrame:
     """Address columns of customers whose name contains ``pattern`` as one row per non-NULL value."""
-    matching = customers_once(customers).where(contains_ci(F.col("customer_name"), pattern))
+    matching = customers_once(customers, "customer_name", *ADDRESS_COLUMNS).where(contains_ci(F.col("customer_name"), pattern))
     return unpivot_non_null(
         matching.select("customer_id", "customer_name", *ADDRESS_COLUMNS),
         ["customer_id", "customer_name"],
@@ -238,7 +238,7 @@ def country_code_unpivot_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_branch_label(customers: DataFrame) -> DataFrame:
     """Short branch label cut from each customer's name."""
-    return customers_once(customers).select(
+    return customers_once(customers, "customer_name").select(
         "customer_id", "customer_name", branch_label(F.col("customer_name")).alias("label")
     )
 
@@ -258,7 +258,7 @@ def customer_branch_label_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_label_quote(customers: DataFrame) -> DataFrame:
     """Each customer name bracket-quoted as a column label (NULL above 128 characters)."""
-    return customers_once(customers).select(
+    return customers_once(customers, "customer_name").select(
         "customer_id", "customer_name", quote_label(F.col("customer_name")).alias("quoted")
     )
 
@@ -277,7 +277,7 @@ def customer_label_quote_job(spark: SparkSession, folder: str) -> DataFrame:
 def customer_contact_text(customers: DataFrame) -> DataFrame:
     """Name and phone as one text (NULL if either is NULL), a fallback, and the credit limit as text."""
     contact = F.concat(F.col("customer_name"), F.lit(" "), F.col("phone_number"))
-    return customers_once(customers).select(
+    return customers_once(customers, "customer_name", "phone_number", "credit_limit").select(
         "customer_id",
         contact.alias("contact"),
         F.coalesce(contact, F.col("customer_name")).alias("contact_or_name"),
@@ -311,7 +311,7 @@ def monthly_branch_pivot(
     month's summed quantity (NULL quantity as 0) and NULL when the branch bought nothing that month.
     """
     ids = [int(i) for i in branch_ids]
-    branches = customers_once(customers).where(F.col("customer_id").isin(ids))
+    branches = customers_once(customers, "customer_name").where(F.col("customer_id").isin(ids))
     labels = {r.customer_id: r.label for r in branches.select("customer_id", branch_label(F.col("customer_name")).alias("label")).collect()}
     present = [(str(i), labels[i] or str(i)) for i in ids if i in labels]
     lines = customer_line_quantities(invoices, invoice_lines).where(F.col("customer_id").isin(ids)).withColumn(

@@ -86,7 +86,7 @@ def invoice_enriched(
 
     The customer lookups go through :func:`lookup`, since one buyer holds a large share of invoices.
     """
-    names = customers_once(customers).select("customer_id", "customer_name")
+    names = customers_once(customers, "customer_id", "customer_name")
     inv = invoices.select("invoice_id", "invoice_date", "customer_id", "bill_to_customer_id", "salesperson_person_id", "delivery_method_id")
     inv = lookup(inv, names, "customer_id", ["customer_name"], hot_rows=hot_rows)
     inv = lookup(

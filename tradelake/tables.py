@@ -70,16 +70,21 @@ class Tables:
         return self._cache[name]
 
 
-def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Collapse rows that repeat a key. Only valid where rows equal in the key are exact copies.
+def one_row_per_key(df: DataFrame, key: str, *columns: str) -> DataFrame:
+    """One row per key, with ``columns`` (default: all). Valid where rows equal in the key are copies.
 
-    The aggregate combines map-side first, so a key held by many rows is reduced before the shuffle.
+    The needed columns are projected first and then made distinct: a hash aggregate on the projected
+    columns that combines map-side, so a key held by many rows is reduced before the shuffle.
     """
-    return df.dropDuplicates([key])
+    cols = list(columns) or list(df.columns)
+    if key not in cols:
+        cols = [key, *cols]
+    return df.select(*cols).distinct()
 
 
-def customers_once(customers: DataFrame) -> DataFrame:
-    return one_row_per_key(customers, "customer_id")
+def customers_once(customers: DataFrame, *columns: str) -> DataFrame:
+    """One row per customer id (repeated customer rows are copies)."""
+    return one_row_per_key(customers, "customer_id", *columns)
 
 
 def employees(people: DataFrame) -> DataFrame:
