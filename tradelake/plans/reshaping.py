@@ -56,18 +56,23 @@ def customer_monthly_quantity_job(spark: SparkSession, folder: str) -> DataFrame
 def buyer_labels(
     invoices: DataFrame, invoice_lines: DataFrame, customers: DataFrame, customer_filter: Callable[[Column], Column] | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Lines of the chosen customers with a label key, and the customers that have lines.
+    """Monthly quantities of the chosen customers with a label key, and the customers that have lines.
 
-    Names equal up to case and trailing blanks share one label key; NULL names get none.
+    Lines are summed per (customer, month) before the names are joined, so a customer holding many
+    lines reaches the join as one row per month. Names equal up to case and trailing blanks share
+    one label key; NULL names get none.
     """
     names = customers_once(customers, "customer_id", "customer_name")
     lines = customer_line_quantities(invoices, invoice_lines)
     if customer_filter is not None:
         names = names.where(customer_filter(F.col("customer_id")))
         lines = lines.where(customer_filter(F.col("customer_id")))
-    lines = lines.join(names, "customer_id").withColumn("label_key", text_key(F.col("customer_name")))
-    buyers = names.join(lines.select("customer_id").distinct(), "customer_id", "left_semi")
-    return lines, buyers.withColumn("label_key", text_key(F.col("customer_name")))
+    monthly = lines.groupBy("customer_id", "month_start").agg(
+        F.sum(F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")).alias("quantity")
+    )
+    labelled = monthly.join(names, "customer_id").withColumn("label_key", text_key(F.col("customer_name")))
+    buyers = names.join(monthly.select("customer_id").distinct(), "customer_id", "left_semi")
+    return labelled, buyers.withColumn("label_key", text_key(F.col("customer_name")))
 
 
 def customer_month_pivot(
@@ -82,10 +87,9 @@ def customer_month_pivot(
     A column collects the customers whose names are equal up to case and trailing blanks and is
     labelled by the smallest stored spelling. More than ``max_labels`` columns is an error.
     """
-    lines, buyers = buyer_labels(invoices, invoice_lines, customers, customer_filter)
+    monthly, buyers = buyer_labels(invoices, invoice_lines, customers, customer_filter)
     labels = discover_labels(buyers, "label_key", "customer_name", max_labels)
-    quantity = F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")
-    return pivot_sum(lines, ["month_start"], "label_key", labels, quantity)
+    return pivot_sum(monthly, ["month_start"], "label_key", labels, F.col("quantity"))
 
 
 def customer_month_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
