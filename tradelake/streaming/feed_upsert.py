@@ -10,13 +10,15 @@ batch reads the previous batch's winners and rewrites its own folders, so restar
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.semistructured import FEED_COLUMNS
 from tradelake.operators.changes import next_state
 from tradelake.plans.feed import merge_feed
-from tradelake.sources.xml_feed import malformed_feed, shred_feed
+from tradelake.functions.text import text_key
+from tradelake.sources.xml_feed import malformed_parsed, parse_feed, shred_parsed
 from tradelake.streaming.commits import latest_commit, record_commit
 
 FEED_SCHEMA = "feed_id bigint, file_name string, received_at timestamp_ntz, body string"
@@ -42,14 +44,16 @@ def start_feed_stream(
     winners_dir, tables_dir, quarantine_dir = f"{out_dir}/winners", f"{out_dir}/stock_items", f"{out_dir}/quarantine"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        malformed_feed(batch).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
-        new = shred_feed(batch).where(F.col("stock_item_name").isNotNull()).withColumn(
-            "__name_key", F.lower(F.rtrim(F.col("stock_item_name")))
+        parsed = parse_feed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        malformed_parsed(parsed).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
+        new = shred_parsed(parsed).where(F.col("stock_item_name").isNotNull()).withColumn(
+            "__name_key", text_key(F.col("stock_item_name"))
         )
         previous = _batch_path(winners_dir, batch_id - 1)
         if batch_id > 0:
             new = new.select("__name_key", *ORDER_FIELDS, *FEED_COLUMNS).unionByName(spark.read.parquet(previous))
         _winners(new).write.mode("overwrite").parquet(_batch_path(winners_dir, batch_id))
+        parsed.unpersist()
         winners = spark.read.parquet(_batch_path(winners_dir, batch_id)).select("__name_key", *FEED_COLUMNS)
         next_state(merge_feed(base_items, winners)).write.mode("overwrite").parquet(_batch_path(tables_dir, batch_id))
         record_commit(spark, tables_dir, batch_id)
