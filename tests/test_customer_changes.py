@@ -73,3 +73,11 @@ def test_insert_literal_values(spark):
     changed = insert_values(target, [(2, "b,a,c"), (3, None)], ["id", "name"])
     assert sorted(tuple(r) for r in next_state(changed).collect()) == [(1, "x", 5), (2, "b,a,c", None), (3, None, None)]
     assert change_rows(changed).count() == 2
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_sequence_job_matches_sql(spark, request, which):
+    from tests.oracle import assert_same_bag
+
+    folder = request.getfixturevalue(which)
+    assert assert_same_bag(cc.customer_change_sequence_job(spark, folder), folder, cc.CUSTOMER_CHANGE_SEQUENCE_SQL) > 0

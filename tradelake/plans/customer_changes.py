@@ -138,3 +138,23 @@ inserted AS (
 """
 
 CUSTOMER_TEST_INSERT_SQL = TEST_COPIES_CTE_SQL + "SELECT *, 'INSERT' AS action FROM inserted"
+
+# The states of the change sequence as SQL common table expressions
+CHANGE_STATES_CTE_SQL = TEST_COPIES_CTE_SQL + """,
+after_insert AS (SELECT * FROM customers UNION ALL SELECT * FROM inserted),
+deleted_id AS (SELECT min(customer_id) AS id FROM after_insert WHERE customer_name ILIKE '%test%'),
+after_delete AS (SELECT * FROM after_insert WHERE customer_id IS DISTINCT FROM (SELECT id FROM deleted_id)),
+updated_id AS (SELECT min(customer_id) AS id FROM after_delete WHERE customer_name ILIKE '%test%'),
+after_update AS (
+  SELECT * REPLACE (CASE WHEN customer_id = (SELECT id FROM updated_id) THEN customer_name || ' update'
+                         ELSE customer_name END AS customer_name)
+  FROM after_delete
+)
+"""
+
+# The merge source is the test customers themselves, so every one of them is renamed and none inserted
+CUSTOMER_CHANGE_SEQUENCE_SQL = CHANGE_STATES_CTE_SQL + """
+SELECT * REPLACE (CASE WHEN customer_name ILIKE '%test%' THEN customer_name || ' Test merge update'
+                       ELSE customer_name END AS customer_name)
+FROM after_update
+"""
