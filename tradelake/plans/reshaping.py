@@ -328,3 +328,19 @@ def monthly_branch_pivot(
 def monthly_branch_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return monthly_branch_pivot(t.invoices, t.invoice_lines, t.customers)
+
+
+CUSTOMER_MONTH_PIVOT_SQL = """
+WITH names AS (
+  SELECT DISTINCT customer_id, customer_name FROM customers WHERE customer_id < 30 AND customer_name IS NOT NULL
+), monthly AS (
+  SELECT i.customer_id, date_trunc('month', i.invoice_date)::DATE AS month_start, sum(coalesce(l.quantity, 0)) AS q
+  FROM invoices i JOIN invoice_lines l USING (invoice_id) WHERE i.customer_id < 30 GROUP BY 1, 2
+), keyed AS (
+  SELECT m.month_start, lower(rtrim(n.customer_name)) AS k, m.q FROM monthly m JOIN names n USING (customer_id)
+), labels AS (
+  SELECT lower(rtrim(customer_name)) AS k, min(customer_name) AS label FROM names
+  WHERE customer_id IN (SELECT customer_id FROM monthly) GROUP BY 1
+)
+PIVOT (SELECT month_start, label, q FROM keyed JOIN labels USING (k)) ON label USING sum(q) ORDER BY month_start
+"""
