@@ -98,3 +98,9 @@ def test_clustered_write_keeps_rows_and_prunes(spark, odd_dir, tmp_path):
     assert files and all("begin_month=2015-03" in f for f in files)
     want = b.where(F.col("begin_date").between(dt.date(2015, 3, 1), dt.date(2015, 3, 31)))
     assert one_month.exceptAll(want).count() == 0 and want.exceptAll(one_month).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "sf_big"])
+def test_validation_counts_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert assert_same_bag(hotel.hotel_contract_validation_job(spark, folder), folder, hotel.HOTEL_CONTRACT_VALIDATION_SQL) == 6

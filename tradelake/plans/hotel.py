@@ -441,3 +441,62 @@ def bookings_clustered_write_job(spark: SparkSession, folder: str) -> DataFrame:
 BOOKINGS_CLUSTERED_WRITE_SQL = """
 SELECT booking_id, create_date, begin_date, end_date, guest_id, room_id, service_id, created_at, services FROM bookings
 """
+
+
+HOTEL_CONTRACT_VALIDATION_SQL = """
+WITH employees AS (SELECT DISTINCT person_id AS employee_id, full_name AS fio, job_title FROM people WHERE is_employee),
+services AS (SELECT DISTINCT code_id AS service_id, name AS name_of_service, flag AS is_extra_service
+             FROM ref_codes WHERE code_type = 'service'),
+guests_d AS (SELECT DISTINCT guest_id, fio, email, phone FROM guests),
+rooms_d AS (SELECT DISTINCT room_id, number, category, employee_id, floor, beds FROM rooms),
+bookings_d AS (SELECT DISTINCT booking_id, create_date, begin_date, end_date, guest_id, room_id, service_id, services FROM bookings),
+bs AS (SELECT DISTINCT s.booking_service_id, booking_id, s.service_id FROM (SELECT booking_id, unnest(services) AS s FROM bookings)),
+dup_employees AS (SELECT employee_id AS k FROM employees GROUP BY 1 HAVING count(*) > 1),
+dup_services AS (SELECT service_id AS k FROM services GROUP BY 1 HAVING count(*) > 1),
+dup_guests AS (SELECT guest_id AS k FROM guests_d GROUP BY 1 HAVING count(*) > 1),
+dup_rooms AS (SELECT room_id AS k FROM rooms_d GROUP BY 1 HAVING count(*) > 1),
+dup_bookings AS (SELECT booking_id AS k FROM bookings_d GROUP BY 1 HAVING count(*) > 1),
+dup_bs AS (SELECT booking_service_id AS k FROM bs GROUP BY 1 HAVING count(*) > 1),
+dup_numbers AS (SELECT lower(rtrim(number)) AS n FROM rooms_d WHERE number IS NOT NULL GROUP BY 1 HAVING count(*) > 1),
+bad_bs AS (
+  SELECT booking_service_id AS k, booking_id FROM bs
+  WHERE booking_service_id IS NULL OR booking_service_id IN (SELECT k FROM dup_bs)
+     OR booking_id IS NULL OR service_id IS NULL
+     OR NOT EXISTS (SELECT 1 FROM services s WHERE s.service_id = bs.service_id)
+),
+flags AS (
+  SELECT 'employees' AS table_name,
+         employee_id IS NULL OR employee_id IN (SELECT k FROM dup_employees) OR fio IS NULL
+         OR length(fio) > 100 OR length(job_title) > 50 AS bad
+  FROM employees
+  UNION ALL
+  SELECT 'services', service_id IS NULL OR service_id IN (SELECT k FROM dup_services) OR name_of_service IS NULL
+         OR length(name_of_service) > 100
+  FROM services
+  UNION ALL
+  SELECT 'guests', guest_id IS NULL OR guest_id IN (SELECT k FROM dup_guests) OR fio IS NULL OR length(fio) > 100
+         OR length(email) > 100 OR length(phone) > 50
+  FROM guests_d
+  UNION ALL
+  SELECT 'rooms', room_id IS NULL OR room_id IN (SELECT k FROM dup_rooms) OR number IS NULL OR length(number) > 100
+         OR category IS NULL OR length(category) > 20 OR employee_id IS NULL
+         OR lower(rtrim(number)) IN (SELECT n FROM dup_numbers)
+         OR NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = r.employee_id)
+  FROM rooms_d r
+  UNION ALL
+  SELECT 'bookings', booking_id IS NULL OR booking_id IN (SELECT k FROM dup_bookings)
+         OR guest_id IS NULL OR room_id IS NULL OR service_id IS NULL
+         OR create_date > begin_date
+         OR (guest_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM guests_d g WHERE g.guest_id = b.guest_id))
+         OR (room_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rooms_d r WHERE r.room_id = b.room_id))
+         OR (service_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM services s WHERE s.service_id = b.service_id))
+         OR booking_id IN (SELECT booking_id FROM bad_bs WHERE booking_id IS NOT NULL)
+  FROM bookings_d b
+  UNION ALL
+  SELECT 'booking_services', booking_service_id IS NULL OR booking_service_id IN (SELECT k FROM bad_bs WHERE k IS NOT NULL)
+  FROM bs
+)
+SELECT table_name, count(*) AS rows_in, count(*) FILTER (WHERE NOT coalesce(bad, false)) AS rows_kept,
+       count(*) FILTER (WHERE coalesce(bad, false)) AS rows_quarantined
+FROM flags GROUP BY table_name
+"""
