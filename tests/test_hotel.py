@@ -76,7 +76,7 @@ def test_validation_partitions_every_row(spark, odd_dir, tmp_path):
 
 def test_tables_create(spark, sf_mid, tmp_path):
     t = Tables(spark, sf_mid)
-    counts = {r.table_name.split(".")[1]: r.row_count for r in hotel.hotel_tables_create(spark, hotel.hotel_tables(t), "hotel_test_db", str(tmp_path / "db")).collect()}
+    counts = {r.table_name: r.row_count for r in hotel.hotel_tables_create(spark, hotel.hotel_tables(t), "hotel_test_db", str(tmp_path / "db")).collect()}
     assert counts["rooms"] == t.rooms.count() and counts["tariffs"] == 0
     assert counts["booking_services"] == hotel.booking_services_flatten(t.bookings).count()
     spark.sql("INSERT INTO hotel_test_db.rooms (room_id, number, employee_id, floor, beds) VALUES (999999, 'X1', 1, 1, 1)")
@@ -104,3 +104,7 @@ def test_clustered_write_keeps_rows_and_prunes(spark, odd_dir, tmp_path):
 def test_validation_counts_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert assert_same_bag(hotel.hotel_contract_validation_job(spark, folder), folder, hotel.HOTEL_CONTRACT_VALIDATION_SQL) == 6
+
+
+def test_tables_create_counts_match_sql(spark, sf_mid):
+    assert assert_same_bag(hotel.hotel_tables_create_job(spark, sf_mid), sf_mid, hotel.HOTEL_TABLES_CREATE_SQL) == 7

@@ -403,7 +403,7 @@ def hotel_contract_validation_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def hotel_tables_create(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str) -> DataFrame:
-    """Create the hotel database and its typed tables, load the hotel rows, return the row counts."""
+    """Create the hotel database and its typed tables, load the hotel rows, return each table's row count."""
     names = create_hotel_tables(spark, database, location)
     for name in names:
         table = name.split(".", 1)[1]
@@ -411,7 +411,10 @@ def hotel_tables_create(spark: SparkSession, tables: dict[str, DataFrame], datab
             target = spark.table(name)
             rows = tables[table].select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
             rows.write.mode("append").insertInto(name)
-    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names]
+    counts = [
+        spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n.split(".", 1)[1]).alias("table_name"), "row_count")
+        for n in names
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -500,3 +503,14 @@ SELECT table_name, count(*) AS rows_in, count(*) FILTER (WHERE NOT coalesce(bad,
        count(*) FILTER (WHERE coalesce(bad, false)) AS rows_quarantined
 FROM flags GROUP BY table_name
 """
+
+
+HOTEL_TABLES_CREATE_SQL = """
+SELECT 'employees' AS table_name, count(*) AS row_count FROM people WHERE is_employee
+UNION ALL SELECT 'services', count(*) FROM ref_codes WHERE code_type = 'service'
+UNION ALL SELECT 'guests', count(*) FROM guests
+UNION ALL SELECT 'rooms', count(*) FROM rooms
+UNION ALL SELECT 'tariffs', 0
+UNION ALL SELECT 'bookings', count(*) FROM bookings
+UNION ALL SELECT 'booking_services', count(*) FROM (SELECT unnest(services) FROM bookings)
+"""
