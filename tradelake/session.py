@@ -53,3 +53,24 @@ def work_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, label: str) -> str:
     """A folder path under the work folder that no earlier run has used."""
     return f"{work_dir(spark)}/{label}/{uuid.uuid4().hex}"
+
+
+def large_data_conf(input_bytes: int, partition_bytes: int = 256 * 1024**2, cores: int | None = None) -> dict[str, str]:
+    """Session settings for jobs over ``input_bytes`` of Parquet input.
+
+    Shuffle partitions are sized so that each holds about ``partition_bytes`` of the input (at least
+    two per core when ``cores`` is given); adaptive execution then coalesces small partitions and
+    splits skewed ones at run time. File splits use the same target size.
+    """
+    partitions = max(1, -(-int(input_bytes) // int(partition_bytes)))
+    if cores:
+        partitions = max(partitions, 2 * int(cores))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(int(partition_bytes)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(partition_bytes)),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }
