@@ -33,14 +33,17 @@ def lookup(
     dim_key: str | None = None,
     hot_rows: int = 5_000_000,
     max_hot_keys: int = 10_000,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """``fact`` left-joined to ``columns`` of ``dim`` on ``key`` (dim must have one row per key).
 
     Unmatched fact rows keep NULLs. Hot keys are joined through a bounded broadcast (see module doc).
+    ``key_source`` is a cheaper frame with the same ``key`` distribution to count keys on (for
+    example the stored table the fact was derived from), so the fact is not computed twice.
     """
     dim_key = dim_key or key
     side = dim.select(F.col(dim_key).alias(key), *columns)
-    hot = hot_keys(fact, key, hot_rows, max_hot_keys)
+    hot = hot_keys(key_source if key_source is not None else fact, key, hot_rows, max_hot_keys)
     if not hot:
         return fact.join(side, key, "left")
     is_hot = F.col(key).isin(hot)
