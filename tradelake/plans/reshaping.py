@@ -59,7 +59,7 @@ def buyer_labels(
     """Monthly quantities of the chosen customers with a label key, and the customers that have lines.
 
     Lines are summed per (customer, month) before the names are joined, so a customer holding many
-    lines reaches the join as one row per month. Names equal up to case and trailing blanks share
+    lines reaches the join as one row per month; that monthly table is computed once. Names equal up to case and trailing blanks share
     one label key; NULL names get none.
     """
     names = customers_once(customers, "customer_id", "customer_name")
@@ -67,8 +67,11 @@ def buyer_labels(
     if customer_filter is not None:
         names = names.where(customer_filter(F.col("customer_id")))
         lines = lines.where(customer_filter(F.col("customer_id")))
-    monthly = lines.groupBy("customer_id", "month_start").agg(
-        F.sum(F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")).alias("quantity")
+    # checkpointed: the labels and the pivot both read it, and it is far smaller than the lines
+    monthly = (
+        lines.groupBy("customer_id", "month_start")
+        .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")).alias("quantity"))
+        .checkpoint(eager=True)
     )
     labelled = monthly.join(names, "customer_id").withColumn("label_key", text_key(F.col("customer_name")))
     buyers = names.join(monthly.select("customer_id").distinct(), "customer_id", "left_semi")
