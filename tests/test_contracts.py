@@ -52,3 +52,14 @@ def test_defaults_only_for_omitted_columns(spark):
     df = spark.createDataFrame([(1, None)], "id long, note string")
     out = apply_defaults(df, ["id", "note", "kind"], {"kind": F.lit("std"), "note": F.lit("x")}, {"id": "bigint", "note": "string", "kind": "string"})
     assert out.collect()[0].asDict() == {"id": 1, "note": None, "kind": "std"}
+
+
+def test_references_of_one_child_in_one_pass_equal_separate_checks(spark):
+    from tradelake.operators.contracts import foreign_key_violations_by_child
+
+    child = spark.createDataFrame([(1, 10, 5), (2, None, 6), (3, 99, None), (4, 10, 7)], "id long, a long, b long")
+    pa = spark.createDataFrame([(10,)], "pid long")
+    pb = spark.createDataFrame([(5,), (6,)], "qid long")
+    together = foreign_key_violations_by_child(child, "id", [("c.a", "a", pa, "pid"), ("c.b", "b", pb, "qid")])
+    apart = foreign_key_violations(child, "c.a", "id", "a", pa, "pid").unionByName(foreign_key_violations(child, "c.b", "id", "b", pb, "qid"))
+    assert rows(together) == rows(apart) == sorted([("c.a", 3, 99), ("c.b", 4, 7)], key=repr)

@@ -89,6 +89,32 @@ def foreign_key_violations(
     )
 
 
+def foreign_key_violations_by_child(
+    child: DataFrame, child_key: str, references: Sequence[tuple[str, str, DataFrame, str]]
+) -> DataFrame:
+    """Several references of one child table checked with one scan and one anti join.
+
+    ``references`` holds (relation, column, parent, parent_key). The child's reference columns are
+    unpivoted into (relation, value) rows and anti-joined, on (relation, value), with the parents'
+    keys tagged by relation. Output as :func:`foreign_key_violations`.
+    """
+    values = F.explode(
+        F.array(*[F.struct(F.lit(rel).alias("relation"), F.col(col).cast("bigint").alias("value")) for rel, col, _, _ in references])
+    )
+    refs = (
+        child.select(F.col(child_key).alias("child_key"), values.alias("r"))
+        .select(F.col("r.relation").alias("relation"), "child_key", F.col("r.value").alias("value"))
+        .where(F.col("value").isNotNull())
+    )
+    parents = None
+    for rel, _, parent, parent_key in references:
+        part = parent.select(F.lit(rel).alias("relation"), F.col(parent_key).cast("bigint").alias("value"))
+        parents = part if parents is None else parents.unionByName(part)
+    return refs.join(parents, ["relation", "value"], "left_anti").select(
+        "relation", "child_key", F.col("value").alias("missing_value")
+    )
+
+
 def check_violations(df: DataFrame, rule: str, key: str, predicate: Column) -> DataFrame:
     """(rule, row_key) for rows where ``predicate`` is false; an unknown (NULL) result passes."""
     return df.where(~F.coalesce(predicate, F.lit(True))).select(F.lit(rule).alias("rule"), F.col(key).alias("row_key"))

@@ -18,7 +18,7 @@ from tradelake.operators.contracts import (
     apply_defaults,
     check_violations,
     column_rule_violations,
-    foreign_key_violations,
+    foreign_key_violations_by_child,
     primary_key_violations,
     unique_text_violations,
 )
@@ -194,10 +194,17 @@ RELATIONS = [
 
 
 def hotel_foreign_key_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose reference has no parent: (relation, child_key, missing_value)."""
-    out = None
+    """Child rows whose reference has no parent: (relation, child_key, missing_value).
+
+    Each child table is scanned once for all of its references (see
+    :func:`foreign_key_violations_by_child`).
+    """
+    by_child: dict[tuple[str, str], list] = {}
     for relation, child, child_key, column, parent, parent_key in RELATIONS:
-        part = foreign_key_violations(tables[child], relation, child_key, column, tables[parent], parent_key)
+        by_child.setdefault((child, child_key), []).append((relation, column, tables[parent], parent_key))
+    out = None
+    for (child, child_key), refs in by_child.items():
+        part = foreign_key_violations_by_child(tables[child], child_key, refs)
         out = part if out is None else out.unionByName(part)
     return out.distinct()
 
