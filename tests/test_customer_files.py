@@ -2,7 +2,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tradelake.plans import customer_files as cf
 from tradelake.sources.delimited import BadDelimitedValue, read_delimited, write_delimited

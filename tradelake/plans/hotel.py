@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tradelake.operators.contracts import (
     apply_defaults,
-    check_violations,
     column_rule_violations,
     foreign_key_violations_by_child,
     primary_key_violations,
@@ -230,10 +229,24 @@ SELECT DISTINCT * FROM (
 
 
 def booking_check_rules(bookings: DataFrame) -> DataFrame:
-    """Bookings created after they begin, and booking service elements without a service."""
-    dates = check_violations(bookings, "create_before_begin", "booking_id", F.col("create_date") <= F.col("begin_date"))
-    services = check_violations(booking_services_flatten(bookings), "service_not_null", "booking_service_id", F.col("service_id").isNotNull())
-    return dates.unionByName(services).distinct()
+    """Bookings created after they begin, and booking service elements without a service.
+
+    One scan: each booking yields its date failure (a NULL date passes, as a check constraint does)
+    and one failure per service element without a service, then the failures are exploded.
+    """
+    def failure(rule: str, key) -> F.Column:
+        return F.struct(F.lit(rule).alias("rule"), key.cast("bigint").alias("row_key"))
+
+    late = ~F.coalesce(F.col("create_date") <= F.col("begin_date"), F.lit(True))
+    date_failure = F.when(late, F.array(failure("create_before_begin", F.col("booking_id")))).otherwise(
+        F.array().cast("array<struct<rule:string,row_key:bigint>>")
+    )
+    element_failures = F.transform(
+        F.filter(F.coalesce(F.col("services"), F.array()), lambda e: e["service_id"].isNull()),
+        lambda e: failure("service_not_null", e["booking_service_id"]),
+    )
+    found = bookings.select(F.explode(F.concat(date_failure, element_failures)).alias("f"))
+    return found.select("f.rule", "f.row_key").distinct()
 
 
 def booking_check_rules_job(spark: SparkSession, folder: str) -> DataFrame:
