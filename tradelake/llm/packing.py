@@ -10,8 +10,12 @@ are not full.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,22 +38,38 @@ PIECE_COLUMNS = (
 )
 
 
+#: A word of Latin letters with signs after it; the tokenizer lowers its case and splits it there.
+SIMPLE = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@[-`{-~]*)")
+
+
 class WordIds(dict):
     """Token ids, as little-endian 32-bit numbers, by word; a word is what stands between blanks."""
 
-    def __init__(self, vocabulary: str, remembered: int = 300_000):
+    def __init__(self, vocabulary: str, remembered: int = 1_000_000):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer, self.remembered = Tokenizer.from_str(vocabulary), remembered
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def learn(self, words: set[str]) -> None:
-        """Encode the words that are not known yet."""
+        """Encode the words that are not known yet; those that differ in case or final signs share the work."""
         if len(self) > self.remembered:
             self.clear()
-        new = [word for word in words if word not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = b"".join(number.to_bytes(4, "little") for number in found.ids)
+        new = words - self.keys()
+        parts = {word: (match[1].lower(), match[2]) for word in new if (match := SIMPLE.fullmatch(word))}
+        single = {part for pair in parts.values() for part in pair}.union(new - parts.keys()) - self.keys()
+        single = list(single)
+        for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False), strict=True):
+            self[word] = array("I", found.ids).tobytes()
+        for word, (letters, signs) in parts.items():
+            self[word] = self[letters] + self[signs]
+
+
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """One per Python worker, so that its later tasks know the words of earlier ones."""
+    return WordIds(vocabulary)
 
 
 class Packer:
@@ -137,7 +157,7 @@ def pack_documents(
     end = int(end_id).to_bytes(4, "little")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(vocabulary)
+        known = word_ids(vocabulary)
         packer, held, id_type = Packer(windows, TaskContext.get().partitionId() << 40, step_tokens), 0, None
 
         def rows() -> pa.RecordBatch:
@@ -151,15 +171,14 @@ def pack_documents(
 
         for batch in batches:
             id_type = batch.schema.field("id").type
-            for doc, text in zip(batch.column("id").to_pylist(), texts(batch), strict=True):
-                words = text.replace("\n", " ").split(" ")
-                try:
-                    ids = b"".join(map(known.__getitem__, words))
-                except KeyError:
-                    known.learn(set(words))
-                    ids = b"".join(map(known.__getitem__, words))
-                packer.add(doc, ids + end)
-                held += len(ids) // 4
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                words = [text.replace("\n", " ").split(" ") for text in texts(part)]
+                known.learn(set().union(*words))
+                for doc, own in zip(part.column("id").to_pylist(), words, strict=True):
+                    ids = b"".join(map(known.__getitem__, own)) + end
+                    packer.add(doc, ids)
+                    held += len(ids) // 4
                 if held >= block_tokens:
                     packer.pack()
                     held = 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -75,7 +76,7 @@ def count_symbols(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
 class TokenCounter:
     """Counts the tokens of a text under a vocabulary given as the JSON text of its file."""
 
-    def __init__(self, vocabulary: str, remembered: int = 400_000):
+    def __init__(self, vocabulary: str, remembered: int = 1_000_000):
         rules = json.loads(vocabulary)
         merges = [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in rules["model"]["merges"]]
         special = sorted((token["content"] for token in rules["added_tokens"]), key=len, reverse=True)
@@ -88,6 +89,12 @@ class TokenCounter:
         return len(parts) - 1 + sum(sum(map(self.counts.__getitem__, self.pieces.findall(part))) for part in parts)
 
 
+@lru_cache(maxsize=1)
+def token_counter(vocabulary: str) -> TokenCounter:
+    """One per Python worker, so that its later tasks know the pieces of earlier ones."""
+    return TokenCounter(vocabulary)
+
+
 def count_tokens(
     docs: DataFrame, vocabulary_file: str, limit: int = 1024, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -101,7 +108,7 @@ def count_tokens(
     schema = [("n_bytes", pa.int64()), ("n_tokens", pa.int64())]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(vocabulary)
+        counter = token_counter(vocabulary)
         for batch in batches:
             lengths = [len(value.as_buffer() or b"") for value in batch.column("text")]
             yield with_columns(batch, schema, lengths, [counter.count(text) for text in texts(batch)])
