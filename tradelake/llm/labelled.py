@@ -32,7 +32,7 @@ def hashed(feature: str, space: int) -> int:
 def telling_features(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, most: int, least: int) -> np.ndarray:
     """The features, of those in at least ``least`` rows, whose presence differs most clearly between the labels."""
     size = int(columns.max(initial=0)) + 1
-    present = np.divmod(np.unique(rows * size + columns), size)
+    present = np.divmod(np.unique(rows.astype(np.int64) * size + columns), size)
     on = labels[present[0]] == 1
     ones, zeros = np.bincount(present[1][on], minlength=size), np.bincount(present[1][~on], minlength=size)
     n1, n0 = max(1, int(labels.sum())), max(1, int((1 - labels).sum()))
@@ -46,6 +46,20 @@ def logistic(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -40, 40)))
 
 
+def best_cut(values: np.ndarray, labels: np.ndarray, threshold: float) -> float:
+    """What to take off ``values`` so that the logistic function passes ``threshold`` where it parts 0 from 1 best.
+
+    Best means the fewest wrong sides; among equally good places it is the middle of the widest gap.
+    """
+    order = np.argsort(values, kind="stable")
+    values, ones = values[order], labels[order] == 1
+    wrong = np.concatenate([[0], np.cumsum(ones)]) + np.concatenate([np.cumsum(~ones[::-1])[::-1], [0]])
+    edges = np.concatenate([[values[0] - 4], values, [values[-1] + 4]])
+    gaps = np.where(wrong == wrong.min(), np.diff(edges), -1)
+    at = int(gaps.argmax())
+    return float(edges[at] + edges[at + 1]) / 2 - float(np.log(threshold / (1 - threshold)))
+
+
 class Adam:
     """Steps of a size that adapts to each parameter."""
 

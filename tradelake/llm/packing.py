@@ -56,10 +56,10 @@ class WordIds(dict):
         """Encode the words that are not known yet; those that differ in case or final signs share the work."""
         if len(self) > self.remembered:
             self.clear()
-        new = words - self.keys()
+        new = {word for word in words if word not in self}
         parts = {word: (match[1].lower(), match[2]) for word in new if (match := SIMPLE.fullmatch(word))}
-        single = {part for pair in parts.values() for part in pair}.union(new - parts.keys()) - self.keys()
-        single = list(single)
+        single = {part for pair in parts.values() for part in pair}.union(word for word in new if word not in parts)
+        single = [part for part in single if part not in self]
         for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False), strict=True):
             self[word] = array("I", found.ids).tobytes()
         for word, (letters, signs) in parts.items():

@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.common import map_texts, texts, with_columns
-from tradelake.llm.labelled import Adam, hashed, labelled_sample, logistic, telling_features
+from tradelake.llm.labelled import Adam, best_cut, hashed, labelled_sample, logistic, telling_features
 
 #: Terms that may replace each other in a sentence without making it more or less toxic.
 IDENTITY_TERMS = (
@@ -70,29 +71,36 @@ class Toxicity:
         known = self.words
         if len(known) > self.remembered:
             known.clear()
-        for word in words - known.keys():
-            known[word] = sum(self.weights.get(feature, 0.0) for feature in word_features(word))
+        for word in words:
+            if word not in known:
+                known[word] = sum(self.weights.get(feature, 0.0) for feature in word_features(word))
         # in a fixed order, so that the sum does not depend on the process
         return float(logistic(self.bias + math.fsum(map(known.__getitem__, words))))
 
 
 def fit(
-    examples: list[tuple[object, int, list[int]]], penalty: float, features: int = 4000, steps: int = 300
+    texts_seen: np.ndarray,
+    labels: np.ndarray,
+    sizes: np.ndarray,
+    columns: np.ndarray,
+    penalty: float,
+    threshold: float = 0.7,
+    features: int = 4000,
+    steps: int = 300,
 ) -> tuple[dict[int, float], float]:
-    """Weights and bias from (text id, label, features), where a swapped text has the label -1 and its text's id.
+    """Weights and bias from texts given by id, label and number of features, and all their features in a row.
 
-    The loss is that of logistic regression plus ``penalty`` times the mean squared difference between the
-    scores, before the logistic function, of each text and its swapped forms.
+    A swapped text has the label -1 and its text's id. The loss is that of logistic regression plus
+    ``penalty`` times the mean squared difference between the scores, before the logistic function, of each
+    text and its swapped forms. The bias is then set so that ``threshold`` parts the labels best.
     """
-    if not examples:
-        return {}, -5.0
-    rows = np.repeat(np.arange(len(examples)), [len(found) for *_, found in examples])
-    columns = np.concatenate([np.asarray(found, dtype=np.int64) for *_, found in examples])
-    labels = np.array([label for _, label, _ in examples])
     written = labels >= 0
-    at = {text: row for row, (text, label, _) in enumerate(examples) if label >= 0}
-    pairs = np.array([(at[text], row) for row, (text, label, _) in enumerate(examples) if label < 0 and text in at])
-    original, other = pairs.T if len(pairs) else (np.zeros(0, dtype=int),) * 2
+    if not written.any():
+        return {}, -5.0
+    rows = np.repeat(np.arange(len(labels), dtype=np.int32), sizes)
+    at = {text: row for row, text in enumerate(texts_seen.tolist()) if written[row]}
+    other = np.flatnonzero(~written)
+    original = np.array([at[text] for text in texts_seen[other].tolist()], dtype=np.int64)
 
     own = written[rows]
     chosen = telling_features(rows[own], columns[own], np.where(written, labels, 0), features, least=3)
@@ -100,23 +108,24 @@ def fit(
     rows, columns = rows[inside], np.searchsorted(chosen, columns[inside])
     weights, bias, adam = np.zeros(len(chosen)), np.full(1, -2.0), Adam(0.05)
     for _ in range(steps):
-        values = np.bincount(rows, weights[columns], len(examples)) + bias
+        values = np.bincount(rows, weights[columns], len(labels)) + bias
         slope = np.where(written, logistic(values) - labels, 0) / written.sum()
         if len(original):
             gap = 2 * penalty * (values[original] - values[other]) / len(original)
-            slope += np.bincount(original, gap, len(examples)) - np.bincount(other, gap, len(examples))
+            slope += np.bincount(original, gap, len(labels)) - np.bincount(other, gap, len(labels))
         adam.step(
             weights=(weights, np.bincount(columns, slope[rows], len(chosen)) + 2e-4 * weights),
             bias=(bias, np.array([slope.sum()])),
         )
-    return dict(zip(chosen.tolist(), weights.tolist(), strict=True)), float(bias[0])
+    values = (np.bincount(rows, weights[columns], len(labels)))[written]
+    return dict(zip(chosen.tolist(), weights.tolist(), strict=True)), -best_cut(values, labels[written], threshold)
 
 
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     learn: Column | None = None,
-    most_labelled: int = 6000,
+    most_labelled: int = 4000,
     penalty: float = 1.0,
     threshold: float = 0.7,
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
@@ -131,7 +140,9 @@ def score_toxicity(
     are scored one by one; without any label all scores are low.
     """
     docs = docs.select(id_col, text_col)
-    weights, bias = fit_toxicity(docs, labels, learn, most_labelled, penalty, identity_terms, label_col, id_col, text_col)
+    weights, bias = fit_toxicity(
+        docs, labels, learn, most_labelled, penalty, threshold, identity_terms, label_col, id_col, text_col
+    )
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Toxicity(weights, bias)
@@ -148,6 +159,7 @@ def fit_toxicity(
     learn: Column | None,
     most_labelled: int,
     penalty: float,
+    threshold: float,
     identity_terms: tuple[tuple[str, ...], ...],
     label_col: str,
     id_col: str,
@@ -172,5 +184,7 @@ def fit_toxicity(
 
     sample = labelled_sample(docs, labels, label_col, F.lit(True) if learn is None else learn, most_labelled, id_col)
     found = map_texts(sample, features, "label int, features array<int>", id_col, text_col, ("label",)).toArrow()
-    examples = sorted(zip(*(found.column(at).to_pylist() for at in range(3)), strict=True))
-    return fit(examples, penalty)
+    found = found.sort_by([(id_col, "ascending"), ("label", "descending")]).combine_chunks()
+    listed = found.column("features")
+    columns = pc.list_flatten(listed).to_numpy()
+    return fit(found.column(id_col).to_numpy(), found.column("label").to_numpy(), pc.list_value_length(listed).to_numpy(), columns, penalty, threshold)
