@@ -115,9 +115,8 @@ def score_quality(
     ``score`` from 0 to 1 and ``predicted`` (1 from ``threshold`` on). Missing and empty texts are scored
     by their statistics, and rows of a repeated id one by one. Without any label all scores are 0.5.
     """
-    docs = docs.select(id_col, text_col, *metadata)
     extra = [F.coalesce(F.col(name).cast("double"), F.lit(-1.0)) for name in metadata]
-    numbers = F.array(*extra).cast("array<double>").alias("metadata")
+    docs = docs.select(id_col, text_col, F.array(*extra).cast("array<double>").alias("metadata"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list, list]]:
         hashes = WordHashes()
@@ -135,7 +134,7 @@ def score_quality(
 
     sample = labelled_sample(docs, labels, label_col, F.lit(True) if learn is None else learn, most_labelled, id_col)
     columns = "label int, statistics array<double>, words array<int>"
-    found = map_texts(sample, features, columns, id_col, text_col, ("label", numbers)).toArrow()
+    found = map_texts(sample, features, columns, id_col, text_col, ("label", "metadata")).toArrow()
     machine = fit_machine(sorted(zip(*(found.column(at).to_pylist() for at in range(4)), strict=True)), rank)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +147,7 @@ def score_quality(
                 scores = logistic(np.array(values)).tolist()
             yield with_columns(batch, [("score", pa.float64())], scores)
 
-    scored = map_texts(docs, task, "score double", id_col, text_col, (numbers,))
+    scored = map_texts(docs, task, "score double", id_col, text_col, ("metadata",))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
