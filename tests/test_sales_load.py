@@ -20,14 +20,6 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_bag(job(spark, odd_dir), odd_dir, sql)
 
 
-def test_hot_key_route_gives_same_rows(spark, sf_mid):
-    t = Tables(spark, sf_mid)
-    plain = sl.invoice_enriched(t.invoices, t.customers, t.people, t.ref_codes)
-    split = sl.invoice_enriched(t.invoices, t.customers, t.people, t.ref_codes, hot_rows=50)
-    assert "BroadcastHashJoin" in physical_plan(split)
-    assert sorted(spark_rows(plain)[1], key=repr) == sorted(spark_rows(split)[1], key=repr)
-
-
 def test_loaded_and_quarantined_cover_distinct_rows(spark, odd_dir, tmp_path):
     t = Tables(spark, odd_dir)
     out = str(tmp_path / "load")

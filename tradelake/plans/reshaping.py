@@ -105,22 +105,17 @@ def buyer_names_list(
     invoice_lines: DataFrame,
     customers: DataFrame,
     customer_filter: Callable[[Column], Column] | None = None,
-    max_labels: int = MAX_PIVOT_LABELS,
 ) -> DataFrame:
     """One text listing the quoted distinct buyer names, sorted and separated by ', '.
 
-    Names over 128 characters cannot be quoted and are skipped; NULL when no name qualifies. The
-    list names pivot columns, so it obeys the pivot's label maximum: more names is an error, checked
-    before the names are folded into one value.
+    Names over 128 characters cannot be quoted and are skipped; NULL when no name qualifies. All names
+    are folded into one value, whatever their number.
     """
     _, buyers = buyer_labels(invoices, invoice_lines, customers, customer_filter)
     quoted = buyers.select(quote_label(F.col("customer_name")).alias("q"), F.col("customer_name")).where(
         F.col("q").isNotNull()
     )
     names = quoted.select("customer_name", "q").distinct()
-    n = names.count()
-    if n > max_labels:
-        raise TooManyLabels(f"{n} buyer names exceed the maximum of {max_labels}")
     return names.agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("customer_name", "q"))), lambda s: s["q"]), ", ").alias(
             "names"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators.joins import lookup
 from tradelake.session import new_location
 from tradelake.tables import INVOICE_LINES_SCHEMA, Tables, codes_of_type, customers_once, table_path
 
@@ -80,24 +79,23 @@ WHERE invoice_line_id NOT IN (SELECT invoice_line_id FROM c) AND invoice_id IN (
 
 
 def invoice_enriched(
-    invoices: DataFrame, customers: DataFrame, people: DataFrame, ref_codes: DataFrame, hot_rows: int = 5_000_000
+    invoices: DataFrame, customers: DataFrame, people: DataFrame, ref_codes: DataFrame
 ) -> DataFrame:
     """Each invoice with customer, bill-to customer, salesperson and delivery method names.
 
-    The customer lookups go through :func:`lookup`, since one buyer holds a large share of invoices.
+    Adaptive execution splits the partition of a customer that holds a large share of the invoices.
     """
     names = customers_once(customers, "customer_id", "customer_name")
     inv = invoices.select("invoice_id", "invoice_date", "customer_id", "bill_to_customer_id", "salesperson_person_id", "delivery_method_id")
-    inv = lookup(inv, names, "customer_id", ["customer_name"], hot_rows=hot_rows)
-    inv = lookup(
-        inv, names.withColumnRenamed("customer_name", "bill_to_name"), "bill_to_customer_id", ["bill_to_name"], dim_key="customer_id", hot_rows=hot_rows
-    )
+    payers = names.select(F.col("customer_id").alias("bill_to_customer_id"), F.col("customer_name").alias("bill_to_name"))
     sales = people.select(F.col("person_id").alias("salesperson_person_id"), F.col("full_name").alias("salesperson_name"))
     methods = codes_of_type(ref_codes, "delivery_method").select(
         F.col("code_id").alias("delivery_method_id"), F.col("name").alias("delivery_method")
     )
     return (
-        inv.join(sales, "salesperson_person_id", "left")
+        inv.join(names, "customer_id", "left")
+        .join(payers, "bill_to_customer_id", "left")
+        .join(sales, "salesperson_person_id", "left")
         .join(methods, "delivery_method_id", "left")
         .select("invoice_id", "invoice_date", "customer_name", "bill_to_name", "salesperson_name", "delivery_method")
     )
