@@ -15,6 +15,7 @@ CASES = [
     (hotel.hotel_foreign_key_check_job, hotel.HOTEL_FOREIGN_KEY_CHECK_SQL),
     (hotel.booking_check_rules_job, hotel.BOOKING_CHECK_RULES_SQL),
     (hotel.occupied_rooms_job, hotel.OCCUPIED_ROOMS_SQL),
+    (hotel.room_month_occupancy_job, hotel.ROOM_MONTH_OCCUPANCY_SQL),
     (hotel.staff_room_guests_job, hotel.STAFF_ROOM_GUESTS_SQL),
 ]
 

@@ -292,6 +292,44 @@ WHERE CAST(b.begin_date AS TIMESTAMP) <= TIMESTAMP '2015-06-15 12:00:00'
 """
 
 
+def room_month_occupancy(rooms: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Nights per room and month: booked in all, occupied, and booked more than once.
+
+    A booking holds the nights from its begin date to the one before its end date.
+    """
+    stays = one_row_per_key(bookings, "booking_id", "room_id", "begin_date", "end_date").where("begin_date < end_date")
+    nights = stays.select("room_id", F.explode(F.sequence("begin_date", F.date_sub("end_date", 1))).alias("night"))
+    return (
+        nights.groupBy("room_id", "night")
+        .agg(F.count(F.lit(1)).alias("stays"))
+        .groupBy("room_id", F.trunc("night", "MM").alias("month_start"))
+        .agg(
+            F.sum("stays").alias("booked_nights"),
+            F.count(F.lit(1)).alias("occupied_nights"),
+            F.count_if(F.col("stays") > 1).alias("overbooked_nights"),
+        )
+        .join(one_row_per_key(rooms, "room_id", "number"), "room_id")
+        .select("room_id", "number", "month_start", "booked_nights", "occupied_nights", "overbooked_nights")
+    )
+
+
+def room_month_occupancy_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return room_month_occupancy(t.rooms, t.bookings)
+
+
+ROOM_MONTH_OCCUPANCY_SQL = """
+WITH stays AS (SELECT DISTINCT booking_id, room_id, begin_date, end_date FROM bookings WHERE begin_date < end_date),
+nights AS (
+  SELECT room_id, CAST(night AS DATE) AS night, count(*) AS n
+  FROM (SELECT room_id, unnest(range(begin_date, end_date, INTERVAL 1 DAY)) AS night FROM stays) GROUP BY 1, 2
+)
+SELECT room_id, number, CAST(date_trunc('month', night) AS DATE) AS month_start, sum(n) AS booked_nights,
+       count(*) AS occupied_nights, count(*) FILTER (n > 1) AS overbooked_nights
+FROM nights JOIN (SELECT DISTINCT room_id, number FROM rooms) USING (room_id) GROUP BY 1, 2, 3
+"""
+
+
 def staff_room_guests(people: DataFrame, rooms: DataFrame, bookings: DataFrame, guests: DataFrame) -> DataFrame:
     """Each employee's rooms with their bookings and guest names, over all dates."""
     staff = employees(people).select(F.col("person_id").alias("employee_id"), F.col("full_name").alias("employee_name"))
