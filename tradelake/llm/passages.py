@@ -94,7 +94,8 @@ def repeated_passages(
 
     Returns one row per document and passage: the id (a long), ``first_word`` and ``last_word`` (places
     from 0 among the words between ASCII white space) and ``same_as``, a document that has it as well.
-    Letter case does not matter. The document of the smallest id in a cluster keeps its passage and has no
+    Letter case does not matter. Since similar paragraphs may differ in a shingle, a passage can take in one
+    word beyond either end. The document of the smallest id in a cluster keeps its passage and has no
     row for it. Repeats within one document are left alone, rows of a repeated id count as one document,
     and rows without an id, missing texts and texts shorter than a paragraph take no part.
     """
