@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_bag, physical_plan
+from tradelake.operators.contracts import foreign_key_violations_by_child
 from tradelake.plans import hotel
+from tradelake.sources.layout import clustered_write
 from tradelake.tables import Tables
 
 CASES = [
@@ -109,3 +111,30 @@ def test_validation_counts_match_sql(spark, request, which):
 
 def test_tables_create_counts_match_sql(spark, sf_mid):
     assert assert_same_bag(hotel.hotel_tables_create_job(spark, sf_mid), sf_mid, hotel.HOTEL_TABLES_CREATE_SQL) == 7
+
+
+def test_validation_sees_creation_times_and_elements_without_a_key(spark, odd_dir, tmp_path):
+    tables = hotel.hotel_tables(Tables(spark, odd_dir))
+    out = str(tmp_path / "first")
+    hotel.hotel_contract_validation(spark, tables, out)
+    good = hotel.clean_table(spark, out, "bookings").limit(3).collect()
+    again = good[1].asDict() | {"created_at": good[1].created_at + dt.timedelta(seconds=1)}
+    keyless = good[2].asDict() | {"services": [(None, good[2].service_id)]}
+    bookings = spark.createDataFrame([good[0].asDict(), good[1].asDict(), again, keyless], tables["bookings"].schema)
+    changed = tables | {"bookings": bookings, "booking_services": hotel.booking_services_flatten(bookings)}
+    hotel.hotel_contract_validation(spark, changed, str(tmp_path / "second"))
+    assert [r.booking_id for r in hotel.clean_table(spark, str(tmp_path / "second"), "bookings").collect()] == [good[0].booking_id]
+
+
+def test_one_hot_date_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(20000).select("id", F.when(F.col("id") % 10 > 0, F.lit(dt.date(2015, 3, 1))).alias("day"))
+    clustered_write(rows, "day", str(tmp_path / "t"), partitions=8)
+    files = spark.read.parquet(str(tmp_path / "t")).where("day IS NOT NULL").groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] < 5000
+
+
+def test_small_parents_are_checked_without_a_shuffle(spark, sf_mid):
+    tables = hotel.hotel_tables(Tables(spark, sf_mid))
+    references = [("room", "room_id", tables["rooms"], "room_id"), ("service", "service_id", tables["services"], "service_id")]
+    plan = physical_plan(foreign_key_violations_by_child(tables["bookings"], "booking_id", references))
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan

@@ -89,29 +89,30 @@ def merge_rows(
     Matched target rows get ``updates`` (expressions over ``t.<col>`` and ``s.<col>``); unmatched
     source rows become new rows from ``inserts`` (expressions over ``s.<col>``; missing columns are
     NULL) with keys above the high-water mark in ``insert_order`` (columns of the new rows); other
-    target rows stay. Presence is tracked with marker columns, not with the key, so NULL keys stay
-    apart. With ``one_source_per_target`` a target matched by several source rows is an error.
+    target rows stay. Both joins have the source or fewer rows on one side, so a small source is
+    broadcast and the target is not shuffled. With ``one_source_per_target`` a target matched by several source rows is an error.
     """
-    t = target.withColumn("__in_t", F.lit(True)).alias("t")
+    # the source keys found in the target: no more than the source, whatever the size of the target
+    hits = target.select(F.col(match_key).alias("__hit")).join(
+        source.select(F.col(match_key).alias("__hit")), "__hit", "left_semi"
+    ).distinct()
     s = source.withColumn("__in_s", F.lit(True)).alias("s")
-    joined = t.join(s, F.col(f"t.{match_key}") == F.col(f"s.{match_key}"), "full")
-    in_t = F.coalesce(F.col("t.__in_t"), F.lit(False))
-    in_s = F.coalesce(F.col("s.__in_s"), F.lit(False))
+    matches = F.col(f"s.{match_key}") == F.col("__hit")
 
     if one_source_per_target:
         # all source rows with one key match the same targets, so a repeated matching key is a clash
-        matching = source.join(target.select(match_key), match_key, "left_semi")
-        clash = matching.groupBy(match_key).count().where(F.col("count") > F.lit(1))
+        clash = s.join(hits, matches, "left_semi").groupBy(match_key).count().where(F.col("count") > F.lit(1))
         if clash.limit(1).count() > 0:
             raise ChangeConflict("several source rows match one target row")
 
     cols = target.columns
-    kept = joined.where(in_t).select(
+    in_s = F.col("s.__in_s").isNotNull()
+    kept = target.alias("t").join(s, F.col(f"t.{match_key}") == F.col(f"s.{match_key}"), "left").select(
         *[F.when(in_s, updates[c]).otherwise(F.col(f"t.{c}")).alias(c) if c in updates else F.col(f"t.{c}").alias(c) for c in cols],
         F.when(in_s, F.lit("UPDATE")).alias(ACTION),
     )
     order_cols = [o.split()[0] for o in insert_order]
-    new = joined.where(~in_t).select(
+    new = s.join(hits, matches, "left_anti").select(
         *[(inserts[c] if c in inserts else _typed_null(target, c)).cast(target.schema[c].dataType).alias(c) for c in cols],
         *[F.col(f"s.{c}").alias(f"__order_{c}") for c in order_cols if c not in cols],
     )

@@ -92,26 +92,28 @@ def foreign_key_violations(
 def foreign_key_violations_by_child(
     child: DataFrame, child_key: str, references: Sequence[tuple[str, str, DataFrame, str]]
 ) -> DataFrame:
-    """Several references of one child table checked with one scan and one anti join.
+    """Several references of one child table checked in one scan of it.
 
-    ``references`` holds (relation, column, parent, parent_key). The child's reference columns are
-    unpivoted into (relation, value) rows and anti-joined, on (relation, value), with the parents'
-    keys tagged by relation. Output as :func:`foreign_key_violations`.
+    ``references`` holds (relation, column, parent, parent_key). Each parent is looked up by itself, so
+    Spark broadcasts the small ones and the child is shuffled only for the large ones. Output as
+    :func:`foreign_key_violations`.
     """
-    values = F.explode(
-        F.array(*[F.struct(F.lit(rel).alias("relation"), F.col(col).cast("bigint").alias("value")) for rel, col, _, _ in references])
+    rows = child.select(
+        F.col(child_key).alias("child_key"),
+        *[F.col(column).cast("bigint").alias(f"value_{i}") for i, (_, column, _, _) in enumerate(references)],
     )
-    refs = (
-        child.select(F.col(child_key).alias("child_key"), values.alias("r"))
-        .select(F.col("r.relation").alias("relation"), "child_key", F.col("r.value").alias("value"))
-        .where(F.col("value").isNotNull())
-    )
-    parents = None
-    for rel, _, parent, parent_key in references:
-        part = parent.select(F.lit(rel).alias("relation"), F.col(parent_key).cast("bigint").alias("value"))
-        parents = part if parents is None else parents.unionByName(part)
-    return refs.join(parents, ["relation", "value"], "left_anti").select(
-        "relation", "child_key", F.col("value").alias("missing_value")
+    missing = []
+    for i, (relation, _, parent, parent_key) in enumerate(references):
+        known = parent.select(F.col(parent_key).cast("bigint").alias(f"value_{i}")).distinct().withColumn(f"known_{i}", F.lit(True))
+        rows = rows.join(known, f"value_{i}", "left")
+        missing.append(
+            F.when(
+                F.col(f"value_{i}").isNotNull() & F.col(f"known_{i}").isNull(),
+                F.struct(F.lit(relation).alias("relation"), F.col(f"value_{i}").alias("missing_value")),
+            )
+        )
+    return rows.select("child_key", F.explode(F.array_compact(F.array(*missing))).alias("m")).select(
+        "m.relation", "child_key", "m.missing_value"
     )
 
 

@@ -12,15 +12,15 @@ class TooManyLabels(ValueError):
     """A pivot would create more columns than allowed."""
 
 
-def discover_labels(df: DataFrame, key: str, label: str, max_labels: int) -> list[tuple[str, str]]:
+def discover_labels(df: DataFrame, key: str, label: str, max_labels: int | None = None) -> list[tuple[str, str]]:
     """Distinct (key, label) pairs for pivot columns, sorted by label; NULL keys are skipped.
 
-    At most ``max_labels + 1`` pairs are collected, so only a bounded list reaches the driver; more
-    than ``max_labels`` is an error, not a truncation.
+    The labels become column names, so all of them reach the driver. More than ``max_labels``, where
+    given, is an error, not a truncation.
     """
     pairs = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(label).alias(label))
-    found = pairs.limit(max_labels + 1).collect()
-    if len(found) > max_labels:
+    found = (pairs if max_labels is None else pairs.limit(max_labels + 1)).collect()
+    if max_labels is not None and len(found) > max_labels:
         raise TooManyLabels(f"more than {max_labels} pivot labels")
     return sorted(((r[0], r[1]) for r in found), key=lambda p: p[1])
 

@@ -52,7 +52,7 @@ def hotel_tables(t: Tables) -> dict[str, DataFrame]:
         "guests": t.guests.select("guest_id", "fio", "email", "phone"),
         "rooms": t.rooms.select("room_id", "number", "category", "employee_id", "floor", "beds"),
         "bookings": bookings.select(
-            "booking_id", "create_date", "begin_date", "end_date", "guest_id", "room_id", "service_id", "services"
+            "booking_id", "create_date", "begin_date", "end_date", "guest_id", "room_id", "service_id", "services", "created_at"
         ),
         "booking_services": booking_services_flatten(bookings),
     }
@@ -403,8 +403,9 @@ def failed_keys(tables: dict[str, DataFrame]) -> DataFrame:
     )
     found = columns.unionByName(keys).unionByName(numbers).unionByName(refs).unionByName(checks)
     # a booking fails when one of its service elements fails
-    element_fail = found.where(F.col("table_name") == "booking_services").join(
-        tables["booking_services"].select(F.col("booking_service_id").alias("key_value"), "booking_id"), "key_value"
+    failed_elements = found.where(F.col("table_name") == "booking_services").select("key_value").distinct()
+    element_fail = tables["booking_services"].join(
+        failed_elements, F.col("booking_service_id").eqNullSafe(F.col("key_value")), "left_semi"
     ).select(F.lit("bookings").alias("table_name"), F.col("booking_id").alias("key_value"), F.lit("service_element").alias("rule"))
     return found.unionByName(element_fail).distinct()
 
@@ -510,7 +511,8 @@ services AS (SELECT DISTINCT code_id AS service_id, name AS name_of_service, fla
              FROM ref_codes WHERE code_type = 'service'),
 guests_d AS (SELECT DISTINCT guest_id, fio, email, phone FROM guests),
 rooms_d AS (SELECT DISTINCT room_id, number, category, employee_id, floor, beds FROM rooms),
-bookings_d AS (SELECT DISTINCT booking_id, create_date, begin_date, end_date, guest_id, room_id, service_id, services FROM bookings),
+bookings_d AS (SELECT DISTINCT booking_id, create_date, begin_date, end_date, guest_id, room_id, service_id, services, created_at
+               FROM bookings),
 bs AS (SELECT DISTINCT s.booking_service_id, booking_id, s.service_id FROM (SELECT booking_id, unnest(services) AS s FROM bookings)),
 dup_employees AS (SELECT employee_id AS k FROM employees GROUP BY 1 HAVING count(*) > 1),
 dup_services AS (SELECT service_id AS k FROM services GROUP BY 1 HAVING count(*) > 1),

@@ -1,7 +1,7 @@
 """Clustered writes: lay rows out so that range reads skip files.
 
-Rows are range-partitioned on the clustering column (so a month holding a large share of the rows
-is spread over several tasks instead of one), sorted within each task, and written into one folder
+Rows are range-partitioned on the clustering column and a hash of the row (so a month, or a single date,
+holding a large share of the rows is spread over several tasks instead of one), sorted within each task, and written into one folder
 per month. A read that filters on the month prunes folders; within a folder, sorted files let the
 Parquet reader skip row groups by their min/max statistics.
 """
@@ -21,7 +21,7 @@ def clustered_write(df: DataFrame, date_column: str, path: str, partitions: int
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (
         df.withColumn(MONTH_COLUMN, F.date_format(F.col(date_column), "yyyy-MM"))
-        .repartitionByRange(n, F.col(date_column).asc_nulls_first())
+        .repartitionByRange(n, F.col(date_column).asc_nulls_first(), F.xxhash64(*df.columns))
         .sortWithinPartitions(MONTH_COLUMN, date_column)
     )
     laid_out.write.partitionBy(MONTH_COLUMN).mode("errorifexists").parquet(path)
