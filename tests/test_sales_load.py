@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_bag, physical_plan, spark_rows
 from tradelake.plans import sales_load as sl
-from tradelake.tables import Tables
+from tradelake.tables import INVOICE_LINES_SCHEMA, Tables
 
 CASES = [
     (sl.sales_snapshot_load_job, sl.SALES_SNAPSHOT_LOAD_SQL),
@@ -35,3 +36,15 @@ def test_mismatched_files_fail(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "invoice_line_id long, description string").write.parquet(str(tmp_path / "bad"))
     with pytest.raises(sl.SchemaMismatch):
         sl.read_declared(spark, str(tmp_path / "bad"), "invoice_line_id bigint, description int")
+
+
+def test_one_file_without_a_column_fails(spark, odd_dir, tmp_path):
+    lines = Tables(spark, odd_dir).invoice_lines.limit(50)
+    path = str(tmp_path / "lines")
+    lines.write.parquet(path)
+    assert sl.read_declared(spark, path, INVOICE_LINES_SCHEMA).count() == 50
+    lines.withColumn("extended_price", F.lit(None).cast("decimal(18,2)")).write.mode("append").parquet(path)
+    assert sl.read_declared(spark, path, INVOICE_LINES_SCHEMA).count() == 100
+    lines.drop("extended_price").write.mode("append").parquet(path)
+    with pytest.raises(sl.SchemaMismatch, match="extended_price"):
+        sl.read_declared(spark, path, INVOICE_LINES_SCHEMA)

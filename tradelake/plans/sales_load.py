@@ -14,13 +14,23 @@ class SchemaMismatch(ValueError):
 
 
 def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet files with a declared schema; files with other column names or types fail."""
+    """Read Parquet files with a declared schema; a file with other column names or types fails the read.
+
+    Merging the schemas of all files shows further columns, and fails on other types. A column that a file lacks
+    reads as NULL, so the files in which some column holds nothing else are looked at one by one.
+    """
     declared = spark.createDataFrame([], schema).schema
-    found = spark.read.parquet(path).schema
+    found = spark.read.option("mergeSchema", True).parquet(path).schema
     mismatched = [f.name for f in declared.fields if f.name not in found.fieldNames() or found[f.name].dataType != f.dataType]
     if mismatched or len(found.fields) != len(declared.fields):
         raise SchemaMismatch(f"files at {path} do not match the declared schema: {mismatched or found.simpleString()}")
-    return spark.read.schema(declared).parquet(path)
+    rows = spark.read.schema(declared).parquet(path)
+    filled = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in declared.names])
+    for row in filled.where(F.least(*declared.names) == 0).select("file").toLocalIterator():
+        lacking = set(declared.names) - set(spark.read.parquet(row.file).columns)
+        if lacking:
+            raise SchemaMismatch(f"{row.file} lacks the columns {sorted(lacking)}")
+    return rows
 
 
 def classify_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:
