@@ -11,16 +11,9 @@ from tradelake.functions.dates import month_start
 from tradelake.functions.money import money_sum
 from tradelake.functions.text import branch_label, contains_ci, quote_label, text_key
 from tradelake.operators.reshape import TooManyLabels, discover_labels, pivot_sum, unpivot_non_null
+from tradelake.session import work_dir
 from tradelake.tables import Tables, codes_of_type, customers_once
 
-MAX_PIVOT_LABELS = 10000
-
-
-def group_customers(customer_id: Column) -> Column:
-    """Customer set used for the group pivots: the keys below 30 (the head office and branches)."""
-    return customer_id < F.lit(30)
-
-
 def customer_line_quantities(invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """Invoice lines with their invoice's customer and month start."""
     inv = invoices.select("invoice_id", "customer_id", month_start(F.col("invoice_date")).alias("month_start"))
@@ -54,7 +47,7 @@ def customer_monthly_quantity_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def buyer_labels(
-    invoices: DataFrame, invoice_lines: DataFrame, customers: DataFrame, customer_filter: Callable[[Column], Column] | None
+    invoices: DataFrame, invoice_lines: DataFrame, customers: DataFrame, customer_filter: Callable[[Column], Column] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Monthly quantities of the chosen customers with a label key, and the customers that have lines.
 
@@ -67,6 +60,7 @@ def buyer_labels(
     if customer_filter is not None:
         names = names.where(customer_filter(F.col("customer_id")))
         lines = lines.where(customer_filter(F.col("customer_id")))
+    work_dir(lines.sparkSession)
     # checkpointed: the labels and the pivot both read it, and it is far smaller than the lines
     monthly = (
         lines.groupBy("customer_id", "month_start")
@@ -83,12 +77,12 @@ def customer_month_pivot(
     invoice_lines: DataFrame,
     customers: DataFrame,
     customer_filter: Callable[[Column], Column] | None = None,
-    max_labels: int = MAX_PIVOT_LABELS,
+    max_labels: int | None = None,
 ) -> DataFrame:
     """Quantity per month start with one column per buyer name, in ascending label order.
 
     A column collects the customers whose names are equal up to case and trailing blanks and is
-    labelled by the smallest stored spelling. More than ``max_labels`` columns is an error.
+    labelled by the smallest stored spelling. More than ``max_labels`` columns, where given, is an error.
     """
     monthly, buyers = buyer_labels(invoices, invoice_lines, customers, customer_filter)
     labels = discover_labels(buyers, "label_key", "customer_name", max_labels)
@@ -97,7 +91,7 @@ def customer_month_pivot(
 
 def customer_month_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return customer_month_pivot(t.invoices, t.invoice_lines, t.customers, group_customers)
+    return customer_month_pivot(t.invoices, t.invoice_lines, t.customers)
 
 
 def buyer_names_list(
@@ -127,7 +121,7 @@ def buyer_names_list(
 BUYER_NAMES_LIST_SQL = """
 WITH buyers AS (
   SELECT DISTINCT c.customer_name FROM customers c
-  WHERE c.customer_id < 30 AND c.customer_name IS NOT NULL AND length(c.customer_name) <= 128
+  WHERE c.customer_name IS NOT NULL AND length(c.customer_name) <= 128
     AND c.customer_id IN (SELECT i.customer_id FROM invoices i JOIN invoice_lines l USING (invoice_id))
 )
 SELECT string_agg('[' || replace(customer_name, ']', ']]') || ']', ', ' ORDER BY customer_name) AS names FROM buyers
@@ -136,7 +130,7 @@ SELECT string_agg('[' || replace(customer_name, ']', ']]') || ']', ', ' ORDER BY
 
 def buyer_names_list_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return buyer_names_list(t.invoices, t.invoice_lines, t.customers, group_customers)
+    return buyer_names_list(t.invoices, t.invoice_lines, t.customers)
 
 
 def pivot_sql_text(labels: list[tuple[str, str]]) -> str:
@@ -152,32 +146,19 @@ def pivot_sql_text(labels: list[tuple[str, str]]) -> str:
         return "`" + text.replace("`", "``") + "`"
 
     columns = ", ".join(f"{literal(k)} AS {ident(lbl)}" for k, lbl in labels) or "'' AS `_`"
-    return f"""
-SELECT * FROM (
-  SELECT trunc(i.invoice_date, 'MM') AS month_start, lower(rtrim(c.customer_name)) AS label_key,
-         CAST(coalesce(l.quantity, 0) AS BIGINT) AS quantity
-  FROM IDENTIFIER(:line_table) l
-  JOIN IDENTIFIER(:invoice_table) i ON i.invoice_id = l.invoice_id
-  JOIN (SELECT DISTINCT customer_id, customer_name FROM IDENTIFIER(:customer_table)) c ON c.customer_id = i.customer_id
-  WHERE i.customer_id < :max_customer_id
-) PIVOT (sum(quantity) FOR label_key IN ({columns}))
-"""
+    return f"SELECT * FROM IDENTIFIER(:monthly_table) PIVOT (sum(quantity) FOR label_key IN ({columns}))"
 
 
-def customer_pivot_by_sql(spark: SparkSession, folder: str, max_customer_id: int = 30) -> DataFrame:
-    """The customer pivot assembled as SQL text from run-time values and run with parameters.
+def customer_pivot_by_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer pivot as SQL text put together from the names in the data.
 
-    Labels come from the data (bounded by the maximum); table names and the customer bound are
-    named parameters.
+    It runs over the monthly quantities, whose table name is a named parameter.
     """
     t = Tables(spark, folder)
-    _, buyers = buyer_labels(t.invoices, t.invoice_lines, t.customers, lambda c: c < F.lit(max_customer_id))
-    labels = discover_labels(buyers, "label_key", "customer_name", MAX_PIVOT_LABELS)
-    views = {"line_table": "pivot_invoice_lines", "invoice_table": "pivot_invoices", "customer_table": "pivot_customers"}
-    t.invoice_lines.createOrReplaceTempView(views["line_table"])
-    t.invoices.createOrReplaceTempView(views["invoice_table"])
-    t.customers.createOrReplaceTempView(views["customer_table"])
-    return spark.sql(pivot_sql_text(labels), args={**views, "max_customer_id": max_customer_id})
+    monthly, buyers = buyer_labels(t.invoices, t.invoice_lines, t.customers)
+    labels = discover_labels(buyers, "label_key", "customer_name")
+    monthly.select("month_start", "label_key", "quantity").createOrReplaceTempView("customer_months")
+    return spark.sql(pivot_sql_text(labels), args={"monthly_table": "customer_months"})
 
 
 # --------------------------------------------------------------------------- unpivots
@@ -330,10 +311,10 @@ def monthly_branch_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
 
 CUSTOMER_MONTH_PIVOT_SQL = """
 WITH names AS (
-  SELECT DISTINCT customer_id, customer_name FROM customers WHERE customer_id < 30 AND customer_name IS NOT NULL
+  SELECT DISTINCT customer_id, customer_name FROM customers WHERE customer_name IS NOT NULL
 ), monthly AS (
   SELECT i.customer_id, date_trunc('month', i.invoice_date)::DATE AS month_start, sum(coalesce(l.quantity, 0)) AS q
-  FROM invoices i JOIN invoice_lines l USING (invoice_id) WHERE i.customer_id < 30 GROUP BY 1, 2
+  FROM invoices i JOIN invoice_lines l USING (invoice_id) GROUP BY 1, 2
 ), keyed AS (
   SELECT m.month_start, lower(rtrim(n.customer_name)) AS k, m.q FROM monthly m JOIN names n USING (customer_id)
 ), labels AS (
