@@ -8,7 +8,7 @@ under one of them at least. Pairs that meet are compared bit by bit.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,29 +42,68 @@ def block_masks(blocks: int, distance: int) -> list[int]:
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def close_links(groups: np.ndarray, prints: np.ndarray, nodes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+def neighbours(groups: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all pairs within each run of equal ``groups`` whose rows are ``chosen``."""
+    at, step = np.flatnonzero(chosen[1:] & (groups[1:] == groups[:-1])), 1
+    while len(at):
+        yield at, at + step
+        step += 1
+        at = at[at + step < len(groups)]
+        at = at[groups[at] == groups[at + step]]
+
+
+def halfway(prints: np.ndarray, start: int, end: int, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of pairs that connect all close fingerprints from ``start`` to ``end``, at a cost linear in their number.
+
+    Between two close fingerprints lies a number at most half the distance from one and the rest of it
+    from the other. One fingerprint is noted at each number near it; the others meet it there.
+    """
+    prints = prints[start:end]
+    differing = int(np.bitwise_or.reduce(prints ^ prints[0]))
+    bits = [1 << bit for bit in range(64) if differing >> bit & 1]
+
+    def flips(most: int) -> np.ndarray:
+        return np.array([sum(some) for size in range(most + 1) for some in combinations(bits, size)], dtype=np.uint64)
+
+    near = flips(distance // 2)
+    between, owners = np.unique(prints[:, None] ^ near, return_index=True)
+    for flip in flips(distance - distance // 2):
+        wanted = prints ^ flip
+        found = np.minimum(np.searchsorted(between, wanted), len(between) - 1)
+        met = np.flatnonzero(between[found] == wanted)
+        yield start + met, start + owners[found[met]] // len(near)
+
+
+def close_links(
+    groups: np.ndarray, prints: np.ndarray, nodes: np.ndarray, distance: int, large: int = 1 << 13
+) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all close fingerprints within each run of equal ``groups``.
 
     Pairs that earlier links connect already are left out, so a large group of near copies gives about
-    as many links as it has members.
+    as many links as it has members. Groups of more than ``large`` fingerprints are not compared pair by
+    pair but meet halfway, which connects the same ones.
     """
     joined = np.arange(len(groups))  # connected rows get the same number
-    left, right, step = [nodes[:0]], [nodes[:0]], 1
-    at = np.flatnonzero(groups[1:] == groups[:-1])
-    while len(at):
-        apart = at[joined[at] != joined[at + step]]
-        close = apart[np.bitwise_count(prints[apart] ^ prints[apart + step]) <= distance]
-        left.append(nodes[close])
-        right.append(nodes[close + step])
-        while len(close):
-            ends = joined[close], joined[close + step]
-            np.minimum.at(joined, np.maximum(*ends), np.minimum(*ends))
+    left, right = [nodes[:0]], [nodes[:0]]
+    ends = np.flatnonzero(np.diff(groups, append=-1, prepend=-1)) if len(groups) else np.zeros(1, dtype=np.int64)
+    sizes = np.diff(ends)
+    pairs = [neighbours(groups, np.repeat(sizes <= large, sizes))]
+    for start, end in zip(ends[:-1][sizes > large].tolist(), ends[1:][sizes > large].tolist(), strict=True):
+        pairs.append(halfway(prints, start, end, distance))
+    for one, two in chain.from_iterable(pairs):
+        apart = joined[one] != joined[two]
+        one, two = one[apart], two[apart]
+        close = np.bitwise_count(prints[one] ^ prints[two]) <= distance
+        one, two = one[close], two[close]
+        left.append(nodes[one])
+        right.append(nodes[two])
+        while len(one):
+            tops = joined[one], joined[two]
+            np.minimum.at(joined, np.maximum(*tops), np.minimum(*tops))
             while not np.array_equal(lower := joined[joined], joined):
                 joined = lower
-            close = close[joined[close] != joined[close + step]]
-        step += 1
-        at = at[at + step < len(groups)]
-        at = at[groups[at] == groups[at + step]]
+            apart = joined[one] != joined[two]
+            one, two = one[apart], two[apart]
     return np.concatenate(left), np.concatenate(right)
 
 
