@@ -54,7 +54,7 @@ def clusters(paragraphs: list[bytes], similarity: float) -> list[int]:
     """For each distinct paragraph (shingle hashes, the first common to all) the first one of its cluster.
 
     Similar sets of n shingles differ in few of them, so they share one of their few smallest: only those
-    that do are compared.
+    that do are compared, and only until one paragraph of a cluster is found similar.
     """
     sets = [frozenset(np.frombuffer(paragraph, dtype=np.uint32).tolist()) for paragraph in paragraphs]
     root = list(range(len(sets)))
@@ -64,24 +64,44 @@ def clusters(paragraphs: list[bytes], similarity: float) -> list[int]:
             root[at] = at = root[root[at]]
         return at
 
-    seen: dict[int, list[int]] = {}
+    seen: dict[int, dict[int, list[int]]] = {}  # by shingle, paragraphs that were in one cluster when noted
     common = frozenset.intersection(*sets)
     for at, one in enumerate(sets):
         rest = sorted(one - common)
         # two sets with Jaccard similarity s share at least s * n of the n shingles of either
         differ = len(one) - int(np.ceil(similarity * len(one) - 1e-9))
-        for shingle in rest[: differ + 1] or [-1]:
-            for other in seen.setdefault(shingle, []):
-                if top(at) != top(other) and len(one & sets[other]) >= similarity * len(one | sets[other]) - 1e-9:
-                    root[max(top(at), top(other))] = min(top(at), top(other))
-            seen[shingle].append(at)
-        if len(rest) <= differ:  # it may share nothing with its like but what all share
-            for other in range(at):
-                if top(at) != top(other) and len(one & sets[other]) >= similarity * len(one | sets[other]) - 1e-9:
-                    root[max(top(at), top(other))] = min(top(at), top(other))
+        keys = rest[: differ + 1]
+        if len(rest) <= differ:
+            keys.append(-1)  # it may share nothing with its like but what all share
+        for key in keys:
+            for cluster, members in seen.setdefault(key, {}).items():
+                if top(at) != top(cluster) and any(
+                    len(one & sets[other]) >= similarity * len(one | sets[other]) - 1e-9 for other in members
+                ):
+                    low, high = sorted((top(at), top(cluster)))
+                    root[high] = low
+        for key in keys:
+            seen[key].setdefault(top(at), []).append(at)
     return [top(at) for at in range(len(sets))]
 
 
+def first_of_clusters(groups: np.ndarray, docs: np.ndarray, paragraphs: pa.Array, similarity: float) -> np.ndarray:
+    """For each row the smallest document of its cluster, among rows of the same of the ordered ``groups``."""
+    coded = paragraphs.dictionary_encode()
+    size = max(1, len(coded.dictionary))
+    distinct, row = np.unique(groups * size + coded.indices.to_numpy(), return_inverse=True)
+    group, content = np.divmod(distinct, size)
+    cluster = np.arange(len(distinct))
+    ends = np.flatnonzero(np.diff(group, append=-1, prepend=-1)) if len(group) else cluster
+    for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+        if end - start > 1:
+            found = clusters(coded.dictionary.take(pa.array(content[start:end])).to_pylist(), similarity)
+            cluster[start:end] = start + np.array(found)
+    first = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(first, cluster[row], docs)
+    return first[cluster[row]]
+
+
 def repeated_passages(
     docs: DataFrame,
     paragraph_words: int = 20,
@@ -101,6 +121,7 @@ def repeated_passages(
     """
     names = ["id", "key", "place", "kept", "shingles"]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+    places_of = ["doc", "place", "same_as"]
 
     def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,24 +145,14 @@ def repeated_passages(
             key = batch.column("key").to_numpy()
             again = np.concatenate([[False], key[1:] == key[:-1], [False]])
             settled = batch.column("kept").is_valid().to_numpy(zero_copy_only=False)
-            rows = batch.filter(pa.array(again[1:] | again[:-1] | settled)).to_pydict()
-            groups: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
-            found = []
-            for doc, number, place, kept, shingles in zip(*(rows[name] for name in names), strict=True):
-                if shingles is None:
-                    found.append((doc, place, kept))
-                else:
-                    groups.setdefault(number, {}).setdefault(shingles, []).append((doc, place))
-            for group in groups.values():
-                members: dict[int, list[tuple[int, int]]] = {}
-                for top, places in zip(clusters(list(group), similarity), group.values(), strict=True):
-                    members.setdefault(top, []).extend(places)
-                for places in members.values():
-                    kept = min(places)[0]
-                    found += [(doc, place, kept) for doc, place in places if doc != kept]
-            columns = list(zip(*found, strict=True)) or [[]] * 3
-            arrays = [pa.array(column, type=kind) for column, kind in zip(columns, (pa.int64(), pa.int32(), pa.int64()), strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc", "place", "same_as"])
+            yield pa.RecordBatch.from_arrays([batch.filter(pa.array(settled)).column(at) for at in (0, 2, 3)], places_of)
+            rows = batch.filter(pa.array((again[1:] | again[:-1]) & ~settled))
+            doc, key = rows.column("id").to_numpy(), rows.column("key").to_numpy()
+            groups = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]])[: len(key)])
+            kept = first_of_clusters(groups, doc, rows.column("shingles"), similarity)
+            other = pa.array(kept != doc)
+            columns = [rows.column("id"), rows.column("place"), pa.array(kept)]
+            yield pa.RecordBatch.from_arrays([column.filter(other) for column in columns], places_of)
 
     rows = docs.where(F.col(id_col).isNotNull())
     spread = map_texts(rows, paragraphs, "key long, place int, kept long, shingles binary", id_col, text_col)
