@@ -30,7 +30,9 @@ class Block:
         self.ids, self.vectors, self.turn, self.head, self.k = ids, vectors, turn, head, k
         self.front, self.rest = self.split(vectors)
         self.floor = np.full(len(ids), -np.inf)  # the k-th best score
-        self.best = (np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0, dtype=np.int64))
+        #: Queries, scores and candidates: the best ones first, then those found since.
+        self.found = [(np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0, dtype=np.int64))]
+        self.new = 0
 
     def split(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         turned = vectors @ self.turn
@@ -55,16 +57,22 @@ class Block:
             least = np.partition(scores, -self.k, axis=1)[:, -self.k]
             scores[scores < np.maximum(least, self.floor[live])[:, None]] = -np.inf
         row, column = np.nonzero(scores > -np.inf)
-        query = np.concatenate([self.best[0], live[row]])
-        score = np.concatenate([self.best[1], scores[row, column]])
-        found = np.concatenate([self.best[2], ids[columns[column]]])
+        self.found.append((live[row], scores[row, column], ids[columns[column]]))
+        self.new += len(row)
+        if self.new > len(self.ids) * self.k // 2:
+            self.best()
+
+    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` best candidates of each query so far, as queries (their places), scores and ids."""
+        query, score, found = (np.concatenate(parts) for parts in zip(*self.found, strict=True))
         order = np.lexsort((found, -score, query))
         query, score, found = query[order], score[order], found[order]
         place = np.arange(len(query)) - np.searchsorted(query, query)
         top = place < self.k
-        self.best = query[top], score[top], found[top]
+        self.found, self.new = [(query[top], score[top], found[top])], 0
         last = place == self.k - 1
         self.floor[query[last]] = score[last]
+        return self.found[0]
 
 
 def top_inner_products(
@@ -73,7 +81,7 @@ def top_inner_products(
     k: int = 20,
     scale: int = 64,
     head: int = 16,
-    query_block: int = 2048,
+    query_block: int = 16_384,
     candidate_block: int = 32_768,
     sample: int = 10_000,
     id_col: str = "vec_id",
@@ -130,9 +138,10 @@ def top_inner_products(
                 if not middle:
                     continue
                 best = Block(ids[:middle], matrix(group.column("vector").slice(0, middle)), turn, head, k)
-                for at in range(middle, len(ids), 1024):
-                    best.offer(ids[at : at + 1024], matrix(group.column("vector").slice(at, 1024)))
-                query, score, found = best.best
+                step = max(64, (1 << 21) // middle)  # some two million pairs at a time
+                for at in range(middle, len(ids), step):
+                    best.offer(ids[at : at + step], matrix(group.column("vector").slice(at, step)))
+                query, score, found = best.best()
                 columns = [best.ids[query], found, score.astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query_id", "id", "score"])
 
