@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import decimal
 import glob
 import math
 import os
@@ -21,8 +20,6 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return float(f"{v:.9g}")
-    if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.15g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
