@@ -481,8 +481,15 @@ def hotel_tables_create(spark: SparkSession, tables: dict[str, DataFrame], datab
 
 
 def hotel_tables_create_job(spark: SparkSession, folder: str) -> DataFrame:
-    database = f"hotel_{uuid.uuid4().hex[:12]}"
-    return hotel_tables_create(spark, hotel_tables(Tables(spark, folder)), database, new_location(spark, "hotel_db"))
+    """The hotel database with the rows that pass :func:`hotel_contract_validation`.
+
+    Each table is checked against the others as delivered, so a booking stays when its room is set aside.
+    """
+    checked = new_location(spark, "hotel_checked")
+    tables = hotel_tables(Tables(spark, folder))
+    hotel_contract_validation(spark, tables, checked)
+    clean = {name: clean_table(spark, checked, name) for name in tables}
+    return hotel_tables_create(spark, clean, f"hotel_{uuid.uuid4().hex[:12]}", new_location(spark, "hotel_db"))
 
 
 BOOKING_COLUMNS = [
@@ -565,12 +572,7 @@ FROM flags GROUP BY table_name
 """
 
 
-HOTEL_TABLES_CREATE_SQL = """
-SELECT 'employees' AS table_name, count(*) AS row_count FROM people WHERE is_employee
-UNION ALL SELECT 'services', count(*) FROM ref_codes WHERE code_type = 'service'
-UNION ALL SELECT 'guests', count(*) FROM guests
-UNION ALL SELECT 'rooms', count(*) FROM rooms
+HOTEL_TABLES_CREATE_SQL = f"""
+SELECT table_name, rows_kept AS row_count FROM ({HOTEL_CONTRACT_VALIDATION_SQL})
 UNION ALL SELECT 'tariffs', 0
-UNION ALL SELECT 'bookings', count(*) FROM bookings
-UNION ALL SELECT 'booking_services', count(*) FROM (SELECT unnest(services) FROM bookings)
 """
