@@ -1,12 +1,9 @@
 """Passages that several documents share, and their removal from all but one.
 
-Shared passages often start and end inside a line, so a paragraph here is a run of words that starts at a
-MinHash: a five-word shingle whose hash is the smallest of its neighbourhood. Documents that share a
-passage choose the same starts inside it. Paragraphs whose MinHash collides are compared by exact Jaccard
-similarity; those connected by similar pairs are one cluster, and one document keeps its copy.
-
-A run of ``neighbours + paragraph_words + 4`` words that two documents share holds a common start for
-certain: 51 words with the defaults.
+Every run of ``least_words`` words that two documents share is found, wherever it starts and ends. Each such
+run has an anchor, the smallest hash of the shorter runs inside it, which is the same in both documents.
+Only runs whose anchor occurs in several documents are then compared themselves. A passage is made of runs
+that follow or overlap each other, so it ends at the first and last shared word.
 """
 
 from __future__ import annotations
@@ -17,37 +14,41 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm.common import map_texts, whole_groups
 
-SHINGLE = 5
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of every run of five words."""
-    each = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-    count = max(0, len(words) - SHINGLE + 1)
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` words, given by their hashes."""
+    count = max(0, len(words) - size + 1)
     total = np.zeros(count, dtype=np.uint64)
-    for at in range(SHINGLE):
-        total = total * MIX + each[at : at + count]
+    for at in range(size):
+        total *= MIX
+        total += words[at : at + count]
     total ^= total >> np.uint64(29)
     total *= MIX
     return total ^ (total >> np.uint64(32))
 
 
-def paragraph_starts(hashes: np.ndarray, neighbours: int, paragraph_words: int) -> np.ndarray:
-    """Shingles with the smallest hash of some ``neighbours`` in a row, if a whole paragraph follows."""
-    if not len(hashes):
-        return np.zeros(0, dtype=np.int64)
-    width = min(neighbours, len(hashes))
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes, width).argmin(1)
-    starts = np.unique(lowest + np.arange(len(lowest)))
-    return starts[starts + paragraph_words - SHINGLE + 1 <= len(hashes)]
+def anchors(words: np.ndarray, least_words: int) -> np.ndarray:
+    """For every run of ``least_words`` words the smallest hash of the runs of half its size inside it."""
+    half = (least_words + 1) // 2
+    lowest = run_hashes(words, half)
+    count = max(0, len(words) - least_words + 1)
+    return np.minimum.reduce([lowest[at : at + count] for at in range(least_words - half + 1)])
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every word, A-Z like a-z."""
+    words = text.lower().split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
 def clusters(paragraphs: list[bytes], similarity: float) -> list[int]:
@@ -85,89 +86,127 @@ def clusters(paragraphs: list[bytes], similarity: float) -> list[int]:
     return [top(at) for at in range(len(sets))]
 
 
-def first_of_clusters(groups: np.ndarray, docs: np.ndarray, paragraphs: pa.Array, similarity: float) -> np.ndarray:
-    """For each row the smallest document of its cluster, among rows of the same of the ordered ``groups``."""
-    coded = paragraphs.dictionary_encode()
-    size = max(1, len(coded.dictionary))
-    distinct, row = np.unique(groups * size + coded.indices.to_numpy(), return_inverse=True)
-    group, content = np.divmod(distinct, size)
-    cluster = np.arange(len(distinct))
-    ends = np.flatnonzero(np.diff(group, append=-1, prepend=-1)) if len(group) else cluster
-    for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-        if end - start > 1:
-            found = clusters(coded.dictionary.take(pa.array(content[start:end])).to_pylist(), similarity)
-            cluster[start:end] = start + np.array(found)
-    first = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(first, cluster[row], docs)
-    return first[cluster[row]]
+def lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The values as one list from each of ``starts`` to the next."""
+    ends = np.append(starts, len(values)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Where rows differ from the one before in any column, the first row included."""
+    if not len(columns[0]):
+        return np.zeros(0, dtype=np.int64)
+    return np.concatenate([[0], np.flatnonzero(np.logical_or.reduce([one[1:] != one[:-1] for one in columns])) + 1])
+
+
+def smallest_with(runs: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each row the smallest document among rows of an equal run."""
+    order = np.lexsort((docs, runs))
+    starts = changes(runs[order])
+    first = np.empty(len(docs), dtype=np.int64)
+    first[order] = np.repeat(docs[order][starts], np.diff(np.append(starts, len(docs))))
+    return first
+
+
+def stretches(docs: np.ndarray, places: np.ndarray, same_as: np.ndarray) -> list[pa.Array]:
+    """Document, first and last place and smallest ``same_as`` of runs that start word after word."""
+    starts = changes(docs, places - np.arange(len(places)))
+    ends = np.append(starts[1:], len(places)) - 1 if len(starts) else starts
+    least = np.minimum.reduceat(same_as, starts) if len(starts) else same_as
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+    columns = [docs[starts], places[starts], places[ends], least]
+    return [pa.array(column, type=kind) for column, kind in zip(columns, kinds, strict=True)]
 
 
 def repeated_passages(
-    docs: DataFrame,
-    paragraph_words: int = 20,
-    neighbours: int = 27,
-    similarity: float = 0.8,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    docs: DataFrame, least_words: int = 20, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Passages of each document that another document of a smaller id has too.
+    """Passages of at least ``least_words`` words that stand in documents of smaller ids too.
 
     Returns one row per document and passage: the id (a long), ``first_word`` and ``last_word`` (places
-    from 0 among the words between ASCII white space) and ``same_as``, a document that has it as well.
-    Letter case does not matter. Since similar paragraphs may differ in a shingle, a passage can take in one
-    word beyond either end. The document of the smallest id in a cluster keeps its passage and has no
-    row for it. Repeats within one document are left alone, rows of a repeated id count as one document,
-    and rows without an id, missing texts and texts shorter than a paragraph take no part.
+    from 0 among the words between ASCII white space) and ``same_as``, a document of a smaller id that has
+    ``least_words`` words of it in a row. Letter case does not matter. All words of a passage are shared, and
+    the words before and after it are not. The document of the smallest id keeps its passage and has no row
+    for it. Repeats within one document are left alone, rows of a repeated id count as one document, and rows
+    without an id, missing texts and texts of fewer words take no part.
     """
-    names = ["id", "key", "place", "kept", "shingles"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-    places_of = ["doc", "place", "same_as"]
+    stretch = ["doc", "first", "last", "same_as"]
 
-    def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first: dict[bytes, int] = {}
-            found = []
-            for doc, text in sorted(zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True)):
-                hashes = shingle_hashes(text.lower().split())
-                short = hashes.astype(np.uint32)
-                for start in paragraph_starts(hashes, neighbours, paragraph_words).tolist():
-                    content = short[start : start + paragraph_words - SHINGLE + 1].tobytes()
-                    kept = first.setdefault(content, doc)
-                    if kept == doc:
-                        found.append((doc, int(hashes[start].view(np.int64)), start, None, content))
-                    else:  # settled here, and spread evenly over the next tasks
-                        found.append((doc, (doc * 31 + start) % (1 << 62), start, kept, None))
-            columns = list(zip(*found, strict=True)) or [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(columns, kinds, strict=True)], names)
-
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = [np.unique(anchors(word_hashes(text.as_py()), least_words)) for text in batch.column("text")]
+            doc = np.repeat(batch.column("id").to_numpy(), [len(keys) for keys in found])
+            key = np.concatenate([*found, np.zeros(0, dtype=np.uint64)])
+            order = np.argsort(key, kind="stable")
+            doc, key = doc[order], key[order].view(np.int64)
+            first = np.zeros(len(key), dtype=bool)
+            first[changes(key)] = True
+            # the first row stands for all of its key in the next tasks, so that none of them gets a large group
+            shared = ~first | np.append(~first[1:], False)[: len(key)]
+            columns = [pa.array(column) for column in (doc, key, shared, first)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "key", "shared", "stands"])
+
+    def in_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "key"):
             key = batch.column("key").to_numpy()
-            again = np.concatenate([[False], key[1:] == key[:-1], [False]])
-            settled = batch.column("kept").is_valid().to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([batch.filter(pa.array(settled)).column(at) for at in (0, 2, 3)], places_of)
-            rows = batch.filter(pa.array((again[1:] | again[:-1]) & ~settled))
-            doc, key = rows.column("id").to_numpy(), rows.column("key").to_numpy()
-            groups = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]])[: len(key)])
-            kept = first_of_clusters(groups, doc, rows.column("shingles"), similarity)
-            other = pa.array(kept != doc)
-            columns = [rows.column("id"), rows.column("place"), pa.array(kept)]
-            yield pa.RecordBatch.from_arrays([column.filter(other) for column in columns], places_of)
-
-    rows = docs.where(F.col(id_col).isNotNull())
-    spread = map_texts(rows, paragraphs, "key long, place int, kept long, shingles binary", id_col, text_col)
-    spread = spread.withColumnRenamed(id_col, "id")
-    places = spread.repartition("key").sortWithinPartitions("key").mapInArrow(shared, "doc long, place int, same_as long")
-    by_place = Window.partitionBy("doc").orderBy("place")
-    # starts stand at most ``neighbours`` words apart for as long as two documents agree
-    reached = F.max("place").over(by_place.rowsBetween(Window.unboundedPreceding, -1)) + max(neighbours, paragraph_words)
+            same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+            chosen = same[1:] | same[:-1] | batch.column("shared").to_numpy(zero_copy_only=False)
+            yield batch.select(["doc", "key"]).filter(pa.array(chosen))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for doc, text, wanted in zip(batch.column("id").to_pylist(), *map(batch.column, ("text", "keys")), strict=True):
+                words = word_hashes(text.as_py())
+                key = anchors(words, least_words)
+                place = np.flatnonzero(np.isin(key, wanted.values.to_numpy().view(np.uint64)))
+                parts.append((np.full(len(place), doc), place, key[place], run_hashes(words, least_words)[place]))
+            doc, place, key, run = map(np.concatenate, zip(*parts, strict=True)) if parts else np.zeros((4, 0), dtype=np.int64)
+            same_as = smallest_with(run, doc)
+            settled = same_as < doc
+            found = stretches(doc[settled], place[settled], same_as[settled])
+            nothing = [pa.nulls(len(found[0]), kind) for kind in (pa.int64(), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*found, *nothing], ["id", *stretch[1:], "key", "runs"])
+            doc, place, key, run = (column[~settled] for column in (doc, place, key, run))
+            starts = changes(doc, place - np.arange(len(place)), key)
+            columns = [pa.array(doc[starts]), pa.array(place[starts], type=pa.int32())]
+            columns += [pa.nulls(len(starts), pa.int32()), pa.nulls(len(starts), pa.int64())]
+            columns += [pa.array(key[starts].view(np.int64)), lists(run, starts)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", *stretch[1:], "key", "runs"])
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "spread"):
+            open_ones = batch.column("runs").is_valid()
+            yield batch.filter(pc.invert(open_ones)).select(stretch)
+            rows = batch.filter(open_ones)
+            sizes = pc.list_value_length(rows.column("runs")).to_numpy()
+            doc = np.repeat(rows.column("doc").to_numpy(), sizes)
+            within = np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            place = np.repeat(rows.column("first").to_numpy(), sizes) + within
+            same_as = smallest_with(rows.column("runs").flatten().to_numpy(), doc)
+            other = same_as < doc
+            yield pa.RecordBatch.from_arrays(stretches(doc[other], place[other], same_as[other]), stretch)
+
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    keys = map_texts(rows, anchored, "key long, shared boolean, stands boolean", "doc")
+    keys = keys.repartition(F.when(F.col("stands"), F.col("key")).otherwise(F.xxhash64("doc", "key")))
+    keys = keys.sortWithinPartitions("key").mapInArrow(in_several, "doc long, key long")
+    keys = keys.groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("key").alias("keys"))
+    likely = rows.join(keys, F.col("doc") == F.col("__doc"))
+    columns = "first int, last int, same_as long, key long, runs array<long>"
+    found = map_texts(likely, runs, columns, "doc", also=("keys",))
+    found = found.withColumn("spread", F.coalesce("key", F.xxhash64("doc", "first"))).drop("key")
+    found = found.repartition("spread").sortWithinPartitions("spread")
+    found = found.mapInArrow(repeated, "doc long, first int, last int, same_as long")
+    by_place = Window.partitionBy("doc").orderBy("first")
+    reached = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1)) + least_words
     return (
-        places.withColumn("starts", F.when(F.col("place") <= reached, 0).otherwise(1))
+        found.withColumn("starts", F.when(F.col("first") <= reached, 0).otherwise(1))
         .withColumn("passage", F.sum("starts").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(F.col("doc").alias(id_col), "passage")
         .agg(
-            F.min("place").alias("first_word"),
-            (F.max("place") + paragraph_words - 1).alias("last_word"),
+            F.min("first").alias("first_word"),
+            (F.max("last") + least_words - 1).alias("last_word"),
             F.min("same_as").alias("same_as"),
         )
         .drop("passage")
