@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.session import work_dir
+from tradelake.session import new_location, work_dir
+
+ROW = "__row"
 
 
 def map_texts(
@@ -67,3 +69,12 @@ def kept(frame: DataFrame) -> DataFrame:
     """The frame written once to the shared checkpoint folder, so that later steps don't compute it again."""
     work_dir(frame.sparkSession)
     return frame.checkpoint(eager=True)
+
+
+def numbered(frame: DataFrame) -> DataFrame:
+    """The frame with a number of its own for each row in the column ``ROW``, written so that the numbers stay."""
+    spark = frame.sparkSession
+    place = new_location(spark, "numbered")
+    rows = frame.withColumn(ROW, F.monotonically_increasing_id())
+    rows.write.parquet(place)
+    return spark.read.schema(rows.schema).parquet(place)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.llm.common import map_texts, whole_groups
+from tradelake.llm.common import ROW, map_texts, numbered, whole_groups
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -223,8 +223,11 @@ def without_passages(text: bytes, passages: list[tuple[int, int]]) -> bytes:
     return b"".join([*left, text[at:]])
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents without the passages that ``repeated_passages`` finds; all rows and columns stay."""
+def drop_repeated_passages(docs: DataFrame, least_words: int = 20, text_col: str = "text") -> DataFrame:
+    """The documents without the passages that ``repeated_passages`` finds; all rows and columns stay.
+
+    Each row is a document of its own, whatever its id. The first row that has a passage keeps it.
+    """
 
     @F.pandas_udf("binary")
     def cut(text: pd.Series, passages: pd.Series) -> pd.Series:
@@ -235,14 +238,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             ]
         )
 
-    found = repeated_passages(docs, id_col=id_col, text_col=text_col, **options)
-    by_doc = found.groupBy(F.col(id_col).alias("__doc")).agg(
+    rows = numbered(docs)
+    found = repeated_passages(rows, least_words, ROW, text_col)
+    by_doc = found.groupBy(F.col(ROW).alias("__doc")).agg(
         F.collect_list(F.struct("first_word", "last_word")).alias("__passages")
     )
     changed = F.col("__passages").isNotNull()
     shorter = cut(F.when(changed, F.col(text_col).cast("binary")), F.col("__passages")).cast("string")
     return (
-        docs.join(by_doc, F.col(id_col) == F.col("__doc"), "left")
+        rows.join(by_doc, F.col(ROW) == F.col("__doc"), "left")
         .withColumn(text_col, F.when(changed, shorter).otherwise(F.col(text_col)))
         .select(*docs.columns)
     )
