@@ -71,6 +71,14 @@ def kept(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """The frame written as Parquet to the shared work folder and read again, so that Spark knows its size."""
+    spark = frame.sparkSession
+    place = new_location(spark, label)
+    frame.write.parquet(place)
+    return spark.read.schema(frame.schema).parquet(place)
+
+
 def numbered(frame: DataFrame) -> DataFrame:
     """The frame with a number of its own for each row in the column ``ROW``, written so that the numbers stay."""
     spark = frame.sparkSession

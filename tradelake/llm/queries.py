@@ -14,11 +14,22 @@ from tradelake.llm.passages import repeated_passages
 from tradelake.llm.quality import score_quality
 from tradelake.llm.sharding import shard_documents
 from tradelake.llm.simhash import simhash_groups
+from tradelake.llm.token_alignment import align_tokens, count_links
 from tradelake.llm.token_counts import count_tokens
 from tradelake.llm.toxicity import score_toxicity
+from tradelake.llm.url_rules import judge_urls
 from tradelake.llm.vector_search import top_inner_products
+from tradelake.llm.whitening import whiten_vectors
 from tradelake.tables import read_table
 
+#: Which parts of the web to take pages from: (host, path, verdict).
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
 
 def vocabulary(name: str) -> str:
     """A vocabulary file in the folder named by the environment variable TOKENIZER_DIR."""
@@ -91,3 +102,23 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     return top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, with a digest of the groups."""
+    docs = read_table(spark, folder, "documents")
+    aligned = align_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of each page is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def white_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their four main axes, with unit variance."""
+    return whiten_vectors(read_table(spark, folder, "embeddings"))
