@@ -15,7 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -85,7 +85,7 @@ def grouped(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 
 def tokens(ids: list[list[int]], sizes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """All ids in a row, and the text, first byte and byte after the last of each."""
-    flat = np.fromiter((number for found in ids for number in found), dtype=np.int64)
+    flat = np.fromiter(chain.from_iterable(ids), dtype=np.int64)
     lengths = np.array([len(found) for found in ids], dtype=np.int64)
     ends = np.cumsum(sizes[flat])
     firsts = np.concatenate([[0], ends])[np.cumsum(lengths) - lengths]
@@ -119,43 +119,46 @@ def products(group: np.ndarray, a: np.ndarray, b: np.ndarray, on_a: int) -> tupl
 
 
 class Pieces:
-    """The alignment of different pieces of text."""
+    """The alignment of different pieces of text, worked out for some thousand at a time."""
 
-    def __init__(self, aligner: Aligner, pieces: list[str]):
+    def __init__(self, aligner: Aligner, pieces: list[str], together: int = 1 << 13):
+        parts = [self.aligned(aligner, pieces[at : at + together]) for at in range(0, max(1, len(pieces)), together)]
+        #: By piece: whether both vocabularies give its own bytes back, how many pairs it has, its counts.
+        #: By pair: the ids and how often they are linked.
+        self.whole, self.sizes, self.counts, self.pair, self.times = map(np.concatenate, zip(*(part[:-1] for part in parts), strict=True))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.texts = [text for part in parts for text in part[-1]]
+
+    def aligned(self, aligner: Aligner, pieces: list[str]) -> tuple:
         a_ids, b_ids = aligner.encode(pieces)
         a, a_places = tokens(a_ids, aligner.a_sizes)
         b, b_places = tokens(b_ids, aligner.b_sizes)
-        #: Whether both vocabularies give the piece's own bytes back.
-        self.whole = np.array(
-            [
-                int(aligner.a_sizes[first].sum()) == len(text := b" " + piece.encode())
-                and b"".join(map(aligner.b_bytes.__getitem__, second)) == text
-                for piece, first, second in zip(pieces, a_ids, b_ids, strict=True)
-            ],
-            dtype=bool,
-        )
+        written = [b" " + piece.encode() for piece in pieces]
+        given = (b"".join(map(aligner.b_bytes.__getitem__, ids)) for ids in b_ids)
+        whole = np.fromiter(map(bytes.__eq__, given, written), dtype=bool, count=len(pieces))
+        whole &= np.bincount(a_places[0], aligner.a_sizes[a], len(pieces)) == list(map(len, written))
         group = grouped(a_places, b_places)
         owner = np.zeros(int(group.max(initial=-1)) + 1, dtype=np.int64)
         owner[group] = np.concatenate([a_places[0], b_places[0]])
         groups = np.bincount(owner, minlength=len(pieces))
         found, pair, times = products(group, a, b, len(a))
-        owner, self.pair, self.times = tallied(owner[found], pair, times=times)
-        self.sizes = np.bincount(owner, minlength=len(pieces))
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        links = np.bincount(owner, weights=self.times, minlength=len(pieces)).astype(np.int64)
-        self.counts = np.stack([[len(ids) for ids in a_ids], [len(ids) for ids in b_ids], groups, links], axis=1)
-        self.texts = self.written(a, b, group, len(groups), groups)
+        owner, pair, times = tallied(owner[found], pair, times=times)
+        links = np.bincount(owner, weights=times, minlength=len(pieces)).astype(np.int64)
+        counts = np.stack([[len(ids) for ids in a_ids], [len(ids) for ids in b_ids], groups, links], axis=1)
+        texts = self.written(np.concatenate([a, b]), group, np.concatenate([a_places[0], b_places[0]]), len(a))
+        return whole, np.bincount(owner, minlength=len(pieces)), counts, pair, times, texts
 
     @staticmethod
-    def written(a: np.ndarray, b: np.ndarray, group: np.ndarray, pieces: int, groups: np.ndarray) -> list[str]:
-        """Each piece's groups as text, such as ``12,7|30;4|5,6``."""
-        sides: list[list[list[str]]] = [[[] for _ in range(int(groups.sum()))] for _ in range(2)]
-        for side, ids, own in ((sides[0], a, group[: len(a)]), (sides[1], b, group[len(a) :])):
-            for number, at in zip(map(str, ids.tolist()), own.tolist(), strict=True):
-                side[at].append(number)
-        each = [",".join(first) + "|" + ",".join(second) for first, second in zip(*sides, strict=True)]
-        ends = np.cumsum(groups).tolist()
-        return [";".join(each[start:end]) for start, end in zip([0, *ends], ends, strict=False)]
+    def written(ids: np.ndarray, group: np.ndarray, text: np.ndarray, on_a: int) -> list[str]:
+        """Each text's groups, such as ``12,7|30;4|5,6``; the first ``on_a`` tokens are those of A."""
+        side = np.arange(len(ids)) >= on_a
+        order = np.lexsort((side, group))
+        side, group, text = side[order], group[order], text[order]
+        kind = np.where(side[1:] != side[:-1], 1, 0)
+        kind[group[1:] != group[:-1]] = 2
+        kind[text[1:] != text[:-1]] = 3
+        signs = map(",|;\n".__getitem__, [*kind.tolist(), 0])
+        return "".join(chain.from_iterable(zip(map(str, ids[order].tolist()), signs, strict=False)))[:-1].split("\n")
 
 
 @lru_cache(maxsize=1)
@@ -168,7 +171,7 @@ def align_tokens(
     docs: DataFrame,
     vocabulary_file: str,
     model_file: str,
-    block_bytes: int = 1 << 23,
+    block_bytes: int = 1 << 22,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
