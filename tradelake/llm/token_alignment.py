@@ -11,6 +11,7 @@ there, and each different piece is encoded and aligned once.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -45,6 +46,7 @@ class Aligner:
     """Encodes pieces of text with both vocabularies; each piece follows a blank."""
 
     def __init__(self, vocabulary: str, model: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.a = Tokenizer.from_str(vocabulary)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.a.no_truncation()
@@ -98,20 +100,21 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
 
 
-def tallied(*keys: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
-    """The different combinations of keys in order, and the sum of ``times`` for each."""
-    order = np.lexsort(keys[::-1])
-    keys = [key[order] for key in keys]
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    starts = np.flatnonzero(new)
-    return [*(key[starts] for key in keys), np.add.reduceat(times[order], starts) if len(starts) else times]
+def tallied(first: np.ndarray, second: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of numbers in order, and how often each occurs or the sum of its ``times``."""
+    width = int(second.max(initial=0)) + 1
+    key = first * width + second
+    order = None if times is None else np.argsort(key)
+    key = np.sort(key) if order is None else key[order]
+    starts = np.flatnonzero(np.diff(key, prepend=-1))
+    total = np.diff(starts, append=len(key)) if order is None or not len(starts) else np.add.reduceat(times[order], starts)
+    return *np.divmod(key[starts], width), total
 
 
-def products(group: np.ndarray, a: np.ndarray, b: np.ndarray, on_a: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def products(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group, id pair (A's id in the upper half) and number of links of each pair that shares a group."""
-    a_group, a_id, a_times = tallied(group[:on_a], a, times=np.ones(on_a, dtype=np.int64))
-    b_group, b_id, b_times = tallied(group[on_a:], b, times=np.ones(len(b), dtype=np.int64))
+    a_group, a_id, a_times = tallied(group[: len(a)], a)
+    b_group, b_id, b_times = tallied(group[len(a) :], b)
     low, high = np.searchsorted(b_group, a_group, "left"), np.searchsorted(b_group, a_group, "right")
     sizes = high - low
     other = spans(low, sizes)
@@ -124,8 +127,9 @@ class Pieces:
     def __init__(self, aligner: Aligner, pieces: list[str], together: int = 1 << 13):
         parts = [self.aligned(aligner, pieces[at : at + together]) for at in range(0, max(1, len(pieces)), together)]
         #: By piece: whether both vocabularies give its own bytes back, how many pairs it has, its counts.
-        #: By pair: the ids and how often they are linked.
-        self.whole, self.sizes, self.counts, self.pair, self.times = map(np.concatenate, zip(*(part[:-1] for part in parts), strict=True))
+        self.whole, self.sizes, self.counts, pair, self.times = map(np.concatenate, zip(*(part[:-1] for part in parts), strict=True))
+        #: All different pairs, and by piece the places of its own ones and how often they are linked.
+        self.pair, self.place = np.unique(pair, return_inverse=True)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.texts = [text for part in parts for text in part[-1]]
 
@@ -134,15 +138,18 @@ class Pieces:
         a, a_places = tokens(a_ids, aligner.a_sizes)
         b, b_places = tokens(b_ids, aligner.b_sizes)
         written = [b" " + piece.encode() for piece in pieces]
-        given = (b"".join(map(aligner.b_bytes.__getitem__, ids)) for ids in b_ids)
-        whole = np.fromiter(map(bytes.__eq__, given, written), dtype=bool, count=len(pieces))
-        whole &= np.bincount(a_places[0], aligner.a_sizes[a], len(pieces)) == list(map(len, written))
+        sizes = np.fromiter(map(len, written), dtype=np.int64, count=len(pieces))
+        whole = np.bincount(a_places[0], aligner.a_sizes[a], len(pieces)) == sizes
+        whole &= np.bincount(b_places[0], aligner.b_sizes[b], len(pieces)) == sizes
+        if not whole.all() or b"".join(map(aligner.b_bytes.__getitem__, b.tolist())) != b"".join(written):
+            given = (b"".join(map(aligner.b_bytes.__getitem__, ids)) for ids in b_ids)
+            whole &= np.fromiter(map(bytes.__eq__, given, written), dtype=bool, count=len(pieces))
         group = grouped(a_places, b_places)
         owner = np.zeros(int(group.max(initial=-1)) + 1, dtype=np.int64)
         owner[group] = np.concatenate([a_places[0], b_places[0]])
         groups = np.bincount(owner, minlength=len(pieces))
-        found, pair, times = products(group, a, b, len(a))
-        owner, pair, times = tallied(owner[found], pair, times=times)
+        found, pair, times = products(group, a, b)
+        owner = owner[found]
         links = np.bincount(owner, weights=times, minlength=len(pieces)).astype(np.int64)
         counts = np.stack([[len(ids) for ids in a_ids], [len(ids) for ids in b_ids], groups, links], axis=1)
         texts = self.written(np.concatenate([a, b]), group, np.concatenate([a_places[0], b_places[0]]), len(a))
@@ -205,12 +212,13 @@ def align_tokens(
         groups = [";".join([known.texts[code] for code in own.tolist()]) for own in codes]
         row = np.repeat(np.arange(len(codes)), [len(own) for own in codes])
         code = np.concatenate([*codes, np.zeros(0, dtype=np.int64)])
-        row, code, often = tallied(row, code, times=np.ones(len(code), dtype=np.int64))
+        row, code, often = tallied(row, code)
         counts = np.zeros((len(codes), len(COUNTS)), dtype=np.int64)
         np.add.at(counts, row, known.counts[code] * often[:, None])
         sizes = known.sizes[code]
         at = spans(known.starts[code], sizes)
-        row, pair, times = tallied(np.repeat(row, sizes), known.pair[at], times=np.repeat(often, sizes) * known.times[at])
+        row, pair, times = tallied(np.repeat(row, sizes), known.place[at], np.repeat(often, sizes) * known.times[at])
+        pair = known.pair[pair]
         ends = pa.array(np.searchsorted(row, np.arange(len(codes) + 1)).astype(np.int32))
         lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (pair, times)]
         blocks = pa.array(np.full(len(codes), block))
