@@ -138,3 +138,24 @@ def test_small_parents_are_checked_without_a_shuffle(spark, sf_mid):
     references = [("room", "room_id", tables["rooms"], "room_id"), ("service", "service_id", tables["services"], "service_id")]
     plan = physical_plan(foreign_key_violations_by_child(tables["bookings"], "booking_id", references))
     assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
+def test_rows_go_with_what_they_refer_to(spark):
+    # made-up hotel tables: employee 2, service 8 and guest 6 are missing
+    tables = {
+        "employees": spark.createDataFrame([(1,)], "employee_id long"),
+        "services": spark.createDataFrame([(7,)], "service_id long"),
+        "guests": spark.createDataFrame([(5,)], "guest_id long"),
+        "rooms": spark.createDataFrame([(10, 1), (11, 2)], "room_id long, employee_id long"),
+        "bookings": spark.createDataFrame(
+            [(1, 10, 5, 7), (2, 11, 5, 7), (3, 10, 6, 7), (4, 10, 5, 8), (5, 10, 5, 7)],
+            "booking_id long, room_id long, guest_id long, service_id long",
+        ),
+        "booking_services": spark.createDataFrame(
+            [(1, 1, 7), (2, 2, 7), (3, 5, 8), (4, 5, 7)], "booking_service_id long, booking_id long, service_id long"
+        ),
+    }
+    held = hotel.with_held_references(tables)
+    assert [r.room_id for r in held["rooms"].collect()] == [10]
+    assert [r.booking_id for r in held["bookings"].collect()] == [1]
+    assert [r.booking_service_id for r in held["booking_services"].collect()] == [1]

@@ -480,15 +480,34 @@ def hotel_tables_create(spark: SparkSession, tables: dict[str, DataFrame], datab
     return out
 
 
-def hotel_tables_create_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The hotel database with the rows that pass :func:`hotel_contract_validation`.
+def with_held_references(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables without rows that refer, directly or through other rows, to one that is not there.
 
-    Each table is checked against the others as delivered, so a booking stays when its room is set aside.
+    Parents come first, and a booking with a service element of a missing service goes as a whole, so no row
+    is left behind by a later step.
     """
+
+    def referring(child: str, column: str, parent: str) -> DataFrame:
+        keys = held[parent].select(F.col(TABLE_KEYS[parent]).alias("__key"))
+        return held[child].join(keys, F.col(column) == F.col("__key"), "left_semi")
+
+    held = dict(tables)
+    held["rooms"] = referring("rooms", "employee_id", "employees")
+    services = held["services"].select(F.col("service_id").alias("__key"))
+    lost = held["booking_services"].join(services, F.col("service_id") == F.col("__key"), "left_anti")
+    held["bookings"] = held["bookings"].join(lost.select("booking_id").distinct(), "booking_id", "left_anti")
+    for column, parent in (("room_id", "rooms"), ("guest_id", "guests"), ("service_id", "services")):
+        held["bookings"] = referring("bookings", column, parent)
+    held["booking_services"] = referring("booking_services", "booking_id", "bookings")
+    return held
+
+
+def hotel_tables_create_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The hotel database with the rows that pass :func:`hotel_contract_validation` and whose references hold."""
     checked = new_location(spark, "hotel_checked")
     tables = hotel_tables(Tables(spark, folder))
     hotel_contract_validation(spark, tables, checked)
-    clean = {name: clean_table(spark, checked, name) for name in tables}
+    clean = with_held_references({name: clean_table(spark, checked, name) for name in tables})
     return hotel_tables_create(spark, clean, f"hotel_{uuid.uuid4().hex[:12]}", new_location(spark, "hotel_db"))
 
 
@@ -512,7 +531,7 @@ SELECT booking_id, create_date, begin_date, end_date, guest_id, room_id, service
 """
 
 
-HOTEL_CONTRACT_VALIDATION_SQL = """
+HOTEL_FLAGS_SQL = """
 WITH employees AS (SELECT DISTINCT person_id AS employee_id, full_name AS fio, job_title FROM people WHERE is_employee),
 services AS (SELECT DISTINCT code_id AS service_id, name AS name_of_service, flag AS is_extra_service
              FROM ref_codes WHERE code_type = 'service'),
@@ -537,21 +556,21 @@ bad_bs AS (
 flags AS (
   SELECT 'employees' AS table_name,
          employee_id IS NULL OR employee_id IN (SELECT k FROM dup_employees) OR fio IS NULL
-         OR length(fio) > 100 OR length(job_title) > 50 AS bad
+         OR length(fio) > 100 OR length(job_title) > 50 AS bad, employee_id AS k
   FROM employees
   UNION ALL
   SELECT 'services', service_id IS NULL OR service_id IN (SELECT k FROM dup_services) OR name_of_service IS NULL
-         OR length(name_of_service) > 100
+         OR length(name_of_service) > 100, service_id
   FROM services
   UNION ALL
   SELECT 'guests', guest_id IS NULL OR guest_id IN (SELECT k FROM dup_guests) OR fio IS NULL OR length(fio) > 100
-         OR length(email) > 100 OR length(phone) > 50
+         OR length(email) > 100 OR length(phone) > 50, guest_id
   FROM guests_d
   UNION ALL
   SELECT 'rooms', room_id IS NULL OR room_id IN (SELECT k FROM dup_rooms) OR number IS NULL OR length(number) > 100
          OR category IS NULL OR length(category) > 20 OR employee_id IS NULL
          OR lower(rtrim(number)) IN (SELECT n FROM dup_numbers)
-         OR NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = r.employee_id)
+         OR NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = r.employee_id), room_id
   FROM rooms_d r
   UNION ALL
   SELECT 'bookings', booking_id IS NULL OR booking_id IN (SELECT k FROM dup_bookings)
@@ -560,12 +579,15 @@ flags AS (
          OR (guest_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM guests_d g WHERE g.guest_id = b.guest_id))
          OR (room_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rooms_d r WHERE r.room_id = b.room_id))
          OR (service_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM services s WHERE s.service_id = b.service_id))
-         OR booking_id IN (SELECT booking_id FROM bad_bs WHERE booking_id IS NOT NULL)
+         OR booking_id IN (SELECT booking_id FROM bad_bs WHERE booking_id IS NOT NULL), booking_id
   FROM bookings_d b
   UNION ALL
-  SELECT 'booking_services', booking_service_id IS NULL OR booking_service_id IN (SELECT k FROM bad_bs WHERE k IS NOT NULL)
+  SELECT 'booking_services', booking_service_id IS NULL OR booking_service_id IN (SELECT k FROM bad_bs WHERE k IS NOT NULL), booking_service_id
   FROM bs
-)
+)"""
+
+HOTEL_CONTRACT_VALIDATION_SQL = f"""
+{HOTEL_FLAGS_SQL}
 SELECT table_name, count(*) AS rows_in, count(*) FILTER (WHERE NOT coalesce(bad, false)) AS rows_kept,
        count(*) FILTER (WHERE coalesce(bad, false)) AS rows_quarantined
 FROM flags GROUP BY table_name
@@ -573,6 +595,20 @@ FROM flags GROUP BY table_name
 
 
 HOTEL_TABLES_CREATE_SQL = f"""
-SELECT table_name, rows_kept AS row_count FROM ({HOTEL_CONTRACT_VALIDATION_SQL})
+{HOTEL_FLAGS_SQL},
+kept AS (SELECT table_name AS t, k FROM flags WHERE NOT coalesce(bad, false)),
+rooms_in AS (SELECT room_id FROM rooms_d WHERE room_id IN (SELECT k FROM kept WHERE t = 'rooms')
+             AND employee_id IN (SELECT k FROM kept WHERE t = 'employees')),
+lost AS (SELECT booking_id FROM bs WHERE booking_service_id IN (SELECT k FROM kept WHERE t = 'booking_services')
+         AND service_id NOT IN (SELECT k FROM kept WHERE t = 'services')),
+bookings_in AS (SELECT booking_id FROM bookings_d WHERE booking_id IN (SELECT k FROM kept WHERE t = 'bookings')
+                AND guest_id IN (SELECT k FROM kept WHERE t = 'guests') AND room_id IN (SELECT room_id FROM rooms_in)
+                AND service_id IN (SELECT k FROM kept WHERE t = 'services') AND booking_id NOT IN (SELECT booking_id FROM lost)),
+bs_in AS (SELECT booking_id FROM bs WHERE booking_service_id IN (SELECT k FROM kept WHERE t = 'booking_services')
+          AND booking_id IN (SELECT booking_id FROM bookings_in))
+SELECT t AS table_name, count(*) AS row_count FROM kept WHERE t IN ('employees', 'services', 'guests') GROUP BY t
+UNION ALL SELECT 'rooms', count(*) FROM rooms_in
+UNION ALL SELECT 'bookings', count(*) FROM bookings_in
+UNION ALL SELECT 'booking_services', count(*) FROM bs_in
 UNION ALL SELECT 'tariffs', 0
 """
