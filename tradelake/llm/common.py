@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tradelake.session import new_location, work_dir
 
@@ -27,11 +29,25 @@ def map_texts(
     Only these columns reach Python, so further columns may have any name. A missing text arrives as
     an empty one. The result has the id under its own name and type, then ``columns``.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
+    schema = StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(columns)])
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), *also
     )
-    return rows.mapInArrow(task, f"id {id_type}, {columns}").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(task, schema).withColumnRenamed("id", id_col)
+
+
+def map_rows(
+    docs: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str, text_col: str = "text"
+) -> DataFrame:
+    """Run ``task`` as in :func:`map_texts`, with the whole row as the id; it comes back as the column ``row``.
+
+    So a task may judge or leave out rows by their text, and nothing has to be matched to them afterwards.
+    """
+    return map_texts(docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), quoted(text_col).alias("text")), task, columns, "row")
+
+
+def quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def texts(batch: pa.RecordBatch) -> Iterator[str]:
@@ -80,9 +96,20 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
 
 
 def numbered(frame: DataFrame) -> DataFrame:
-    """The frame with a number of its own for each row in the column ``ROW``, written so that the numbers stay."""
-    spark = frame.sparkSession
-    place = new_location(spark, "numbered")
-    rows = frame.withColumn(ROW, F.monotonically_increasing_id())
-    rows.write.parquet(place)
-    return spark.read.schema(rows.schema).parquet(place)
+    """The frame with a number of its own for each row in the column ``ROW``, the same whenever it is read.
+
+    Rows of files are numbered by their file, in the order of its name, and their place in it, so nothing is
+    copied; the list of files that goes to the tasks is one that Spark holds for the frame anyway. Other frames
+    are written first.
+    """
+    try:
+        frame.select("_metadata.row_index")
+    except AnalysisException:
+        frame = stored(frame, "numbered")
+    own_file = F.xxhash64("_metadata.file_path")
+    files = [row[1] for row in sorted(frame.select("_metadata.file_path", own_file).distinct().collect())]
+    numbers = frame.sparkSession.createDataFrame(list(zip(files, range(len(files)), strict=True)), "__file long, __number long")
+    place = F.shiftleft("__number", 40) + F.col("__index")
+    rows = frame.select("*", own_file.alias("__own_file"), F.col("_metadata.row_index").alias("__index"))
+    rows = rows.join(F.broadcast(numbers), F.col("__own_file") == F.col("__file"))
+    return rows.select(*map(quoted, frame.columns), place.alias(ROW))

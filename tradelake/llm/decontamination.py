@@ -21,9 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.common import map_texts, texts
+from tradelake.llm.common import map_rows, map_texts, texts, with_columns
 
-WORD = re.compile(r"\w+")
+#: Scripts that put no blanks between words; each of their letters counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|\w")
 PAIR_BITS = 22
 
 
@@ -74,17 +76,24 @@ def different_words(windows: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items, ready to be looked for."""
 
-    def __init__(self, items: list[tuple[int, list[str]]], edit_share: float, walks: int, places: int):
+    def __init__(self, items: list[tuple[int, list[str]]], edit_share: float, walks: int, places: int, least_words: int):
         self.numbers: dict[str, int] = {}
         self.share, self.walks, self.places = edit_share, walks, places
         by_size: dict[int, list[tuple[int, list[int]]]] = {}
+        #: By size, the items that are looked for word for word, and numbers made of their words.
+        self.short: dict[int, tuple[dict[tuple[int, ...], list[int]], np.ndarray]] = {}
         #: For each hashed word pair, in which sizes of items it occurs, as bits.
         self.pairs = np.zeros(1 << PAIR_BITS, dtype=np.uint64)
         for item, words in items:
             ids = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words]
+            if len(ids) < least_words:
+                self.short.setdefault(len(ids), ({}, np.zeros(0)))[0].setdefault(tuple(ids), []).append(item)
+                continue
             by_size.setdefault(len(ids), []).append((item, ids))
             row = np.array(ids)
             self.pairs[self.pair(row[:-1], row[1:])] |= np.uint64(1 << len(ids) % 64)
+        for size, (same, _) in self.short.items():
+            self.short[size] = same, np.unique(self.mixed(np.array(list(same)).ravel(), size)[::size])
         self.by_size = {}
         for size, same in by_size.items():
             tables: list[dict[int, list[int]]] = []
@@ -101,6 +110,25 @@ class Items:
         """Pairs that a window shares with an item of its size: an edit spoils two at most."""
         return max(1, size - 1 - 2 * int(self.share * size))
 
+    @staticmethod
+    def mixed(ids: np.ndarray, size: int) -> np.ndarray:
+        """A number for every run of ``size`` words."""
+        total = np.zeros(max(0, len(ids) - size + 1), dtype=np.int64)
+        for at in range(size):
+            total = total * 1_000_003 + ids[at : at + len(total)]
+        return total
+
+    def find_short(self, ids: np.ndarray, starts: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """The short items that stand in documents word for word, as in :meth:`find`."""
+        found: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for size, (same, numbers) in self.short.items():
+            for at in np.flatnonzero(np.isin(self.mixed(ids, size), numbers)).tolist():
+                document = int(np.searchsorted(starts, at, "right")) - 1
+                if at + size <= starts[document + 1]:
+                    for item in same.get(tuple(ids[at : at + size].tolist()), ()):
+                        found.setdefault((document, item), (0, at - int(starts[document]), size))
+        return found
+
     @staticmethod
     def pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return (first * 1_000_003 + second) & ((1 << PAIR_BITS) - 1)
@@ -110,11 +138,11 @@ class Items:
         parts = [np.fromiter(map(self.numbers.get, WORD.findall(text.lower()), repeat(0)), np.int64) for text in documents]
         starts = np.concatenate([[0], np.cumsum([len(part) for part in parts])])
         ids = np.concatenate([*parts, np.zeros(1, dtype=np.int64)])
+        found = self.find_short(ids[:-1], starts)
         sizes = np.where((ids[:-1] > 0) & (ids[1:] > 0), self.pairs[self.pair(ids[:-1], ids[1:])], np.uint64(0))
         known = sizes > 0
         places, sizes = np.flatnonzero(known), sizes[known]
         total = np.concatenate([[0], np.cumsum(known, dtype=np.int32)])
-        found: dict[tuple[int, int], tuple[int, int, int]] = {}
         total = np.concatenate([total, np.full(max(self.by_size, default=0) + self.block, total[-1])])
         dense = np.flatnonzero(total[self.block :] - total[: -self.block] >= self.dense)
         if not self.by_size or not len(dense):
@@ -163,6 +191,29 @@ class Items:
         return found
 
 
+def item_blocks(benchmark: DataFrame, item_col: str, block_items: int) -> list[list[tuple[int, list[str]]]]:
+    """The items that have words, in blocks."""
+    usable = benchmark.where(F.col(item_col).isNotNull() & F.col("text").isNotNull()).select(F.col(item_col).cast("long"), "text")
+    blocks: list[list[tuple[int, list[str]]]] = [[]]
+    for item, text in usable.toLocalIterator():
+        if words := WORD.findall(text.lower()):
+            if len(blocks[-1]) == block_items:
+                blocks.append([])
+            blocks[-1].append((item, words))
+    return blocks
+
+
+def portions(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a batch, some million letters at a time, and the row of the first."""
+    held, size, first = [], 0, 0
+    for at, text in enumerate(texts(batch)):
+        held.append(text)
+        size += len(text)
+        if size > most or at == batch.num_rows - 1:
+            yield first, held
+            held, size, first = [], 0, at + 1
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -179,42 +230,56 @@ def benchmark_matches(
 
     Returns one row per input row and item: the document's id, the item's id (a long), ``edits`` (0: word
     for word), and ``first_word`` and ``words``, where it stands among the text's words. Letter case and
-    signs do not matter. Items of fewer than ``least_words`` words are not looked for, since ordinary text
-    holds them; missing texts hold none. ``block_items`` items are sent to the tasks at a time, and each
-    such block reads the documents once.
+    signs do not matter, and each letter of a script without blanks is a word. Items of fewer than
+    ``least_words`` words are found word for word only, since ordinary text comes close to them; items
+    without words and missing texts hold none. ``block_items`` items are sent to the tasks at a time, and
+    each such block reads the documents once.
     """
-    usable = benchmark.where(F.col(item_col).isNotNull() & F.col("text").isNotNull()).select(
-        F.col(item_col).cast("long"), "text"
-    )
-    blocks: list[list[tuple[int, list[str]]]] = [[]]
-    for item, text in usable.toLocalIterator():
-        words = WORD.findall(text.lower())
-        if len(words) >= least_words:
-            if len(blocks[-1]) == block_items:
-                blocks.append([])
-            blocks[-1].append((item, words))
 
     def matches(block: list[tuple[int, list[str]]]) -> DataFrame:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = Items(block, edit_share, walks, places)
+            items = Items(block, edit_share, walks, places, least_words)
             for batch in batches:
-                documents, size, first = [], 0, 0
-                for at, text in enumerate(texts(batch)):
-                    documents.append(text)
-                    size += len(text)
-                    if size > 4_000_000 or at == batch.num_rows - 1:
-                        yield rows(items.find(documents), batch.column("id").slice(first))
-                        documents, size, first = [], 0, at + 1
-
-        def rows(found: dict, ids: pa.Array) -> pa.RecordBatch:
-            documents = ids.take(pa.array([document for document, _ in found], type=pa.int64()))
-            columns = [pa.array([item for _, item in found], type=pa.int64())]
-            columns += [pa.array([place[at] for place in found.values()], type=pa.int32()) for at in range(3)]
-            return pa.RecordBatch.from_arrays([documents, *columns], ["id", "item", "edits", "first_word", "words"])
+                for first, documents in portions(batch):
+                    found = items.find(documents)
+                    ids = batch.column("id").take(pa.array([first + document for document, _ in found], type=pa.int64()))
+                    columns = [pa.array([item for _, item in found], type=pa.int64())]
+                    columns += [pa.array([place[at] for place in found.values()], type=pa.int32()) for at in range(3)]
+                    yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "item", "edits", "first_word", "words"])
 
         return map_texts(docs, task, "item long, edits int, first_word int, words int", id_col, text_col)
 
+    blocks = item_blocks(benchmark, item_col, block_items)
     found = matches(blocks[0])
     for block in blocks[1:]:
         found = found.unionAll(matches(block))
     return found.withColumnRenamed("item", item_col)
+
+
+def drop_matches(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    edit_share: float = 0.2,
+    least_words: int = 8,
+    walks: int = 16,
+    places: int = 3,
+    block_items: int = 20_000,
+    item_col: str = "item_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows in which :func:`benchmark_matches` finds no item, with all their columns, found in one pass."""
+
+    def clean(rows: DataFrame, block: list[tuple[int, list[str]]]) -> DataFrame:
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items = Items(block, edit_share, walks, places, least_words)
+            for batch in batches:
+                stays = np.ones(batch.num_rows, dtype=bool)
+                for first, documents in portions(batch):
+                    stays[[first + document for document, _ in items.find(documents)]] = False
+                yield with_columns(batch, [("stays", pa.bool_())], stays)
+
+        return map_rows(rows, task, "stays boolean", text_col).where("stays").select("row.*")
+
+    for block in item_blocks(benchmark, item_col, block_items):
+        docs = clean(docs, block)
+    return docs

@@ -1,8 +1,9 @@
 """Language identification by cross-parsing entropy.
 
 For each language a suffix automaton holds every substring of a sample of labelled text. A text is parsed
-against it into phrases, each the longest match from where the last one ended. The language that needs
-the fewest phrases per letter, weighted by the size of its sample, wins.
+against it into phrases, each the longest match from where the last one ended. A phrase costs the bits that
+say where in the sample it stands and how long it is. The language with the least cost wins; one with a tiny
+sample has cheap places but needs a phrase for nearly every letter.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.common import map_texts, texts, with_columns
 
+#: Labelled text of all languages together; its tables then fit into 32-bit numbers whatever the alphabet.
+MOST_BYTES = 1 << 19
 LETTER = re.compile(r"[^\W\d_]")
+#: Bits that say how long a phrase is, or which letter stands there that the sample lacks.
+LENGTH_BITS = 6
 #: Characters parsed as one row of numbers; a phrase ends where a row does.
 ROW = 512
 
@@ -84,7 +89,7 @@ class Parser:
             self.roots.append(states * self.symbols)
             states += len(moves)
         self.table = np.concatenate(tables)
-        self.bits = np.array([math.log2(len(samples[language]) + 1) for language in self.languages])
+        self.bits = np.array([math.log2(len(samples[language]) + 1) + LENGTH_BITS for language in self.languages])
 
     def phrases(self, rows: np.ndarray) -> np.ndarray:
         """Phrases by row and language; ``rows`` holds symbols, and -1 after the end of a text."""
@@ -133,7 +138,8 @@ def language_samples(
     found: dict[str, list[bytes]] = {}
     for lang, text in picked.select(lang_col, F.substring(text_col, 1, sample_bytes)).toLocalIterator():
         found.setdefault(lang, []).append(plain(text))
-    return {lang: even_share(parts, sample_bytes) for lang, parts in found.items()}
+    size = min(sample_bytes, MOST_BYTES // len(share))
+    return {lang: even_share(parts, size) for lang, parts in found.items()}
 
 
 def even_share(parts: list[bytes], size: int) -> bytes:
@@ -157,7 +163,7 @@ def identify_languages(
     """Predict the language of every whole text from labelled documents of the same table.
 
     The labels of rows that fulfil ``learn`` (default: all) are used, at most about ``sample_bytes`` of
-    text per language from about ``sample_docs`` documents. Returns one row per input row: the id,
+    text per language from about ``sample_docs`` documents, less where there are more than a dozen languages. Returns one row per input row: the id,
     ``lang_pred`` and ``score`` from 0 to 1. A text that is missing or has no letter gets ``und`` and
     score 0, as does every text where nothing is labelled. Languages that need equally many phrases are
     told apart by name.

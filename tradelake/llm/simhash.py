@@ -140,10 +140,10 @@ def simhash_groups(
 ) -> DataFrame:
     """Fingerprint every document and group those connected by fingerprints at most ``distance`` bits apart.
 
-    Returns one row per input row: the id (a long), ``fingerprint`` as 16 hex digits and
+    Returns one row per input row: the id (of any type that has an order), ``fingerprint`` as 16 hex digits and
     ``component_id``, the smallest id reachable from the document, itself included. A missing text, or
-    one without words, has the fingerprint zero, which links like any other. Rows without an id belong
-    to the group of their fingerprint and never name one; a group in which no row has an id has none.
+    one without words, has the fingerprint zero, which links like any other. Rows without an id link others
+    like any row but never name a group; a group in which no row has an id has none.
     More ``blocks`` mean longer join keys, of which each fingerprint then has more: 5 suits up to some
     hundred million documents, 6 or 7 more.
     """
@@ -154,9 +154,12 @@ def simhash_groups(
             yield with_columns(batch, [("print", pa.int64())], prints)
 
     rows = kept(map_texts(docs, task, "print long", id_col, text_col))
-    prints = rows.groupBy("print").agg(F.min(id_col).alias("node"))
-    found = connected_components(close_prints(prints.where("node is not null"), distance, blocks), "left", "right")
-    named = prints.join(found, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
+    prints = rows.groupBy("print").agg(F.min(id_col).alias("least"))
+    links = close_prints(prints.select("print", F.col("print").alias("node")), distance, blocks)
+    found = connected_components(links, "left", "right")
+    rooted = prints.join(found, F.col("print") == F.col("node"), "left").select("print", "least", F.coalesce("root", "print").alias("root"))
+    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = rooted.select("print", "root").join(least, "root").select("print", "component_id")
     return rows.join(named, "print").select(
         id_col, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

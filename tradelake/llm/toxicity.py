@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.common import map_texts, texts, with_columns
+from tradelake.llm.common import map_rows, map_texts, texts, with_columns
 from tradelake.llm.labelled import Adam, best_cut, hashed, labelled_sample, logistic, telling_features
 
 #: Terms that may replace each other in a sentence without making it more or less toxic.
@@ -103,7 +103,8 @@ def fit(
     original = np.array([at[text] for text in texts_seen[other].tolist()], dtype=np.int64)
 
     own = written[rows]
-    chosen = telling_features(rows[own], columns[own], np.where(written, labels, 0), features, least=3)
+    place = np.cumsum(written) - 1
+    chosen = telling_features(place[rows[own]], columns[own], labels[written], features, least=3)
     inside = np.isin(columns, chosen)
     rows, columns = rows[inside], np.searchsorted(chosen, columns[inside])
     weights, bias, adam = np.zeros(len(chosen)), np.full(1, -2.0), Adam(0.05)
@@ -140,17 +141,37 @@ def score_toxicity(
     are scored one by one; without any label all scores are low.
     """
     docs = docs.select(id_col, text_col)
-    weights, bias = fit_toxicity(
-        docs, labels, learn, most_labelled, penalty, threshold, identity_terms, label_col, id_col, text_col
-    )
+    task = scorer(*fit_toxicity(docs, labels, learn, most_labelled, penalty, threshold, identity_terms, label_col, id_col, text_col))
+    scored = map_texts(docs, task, "score double", id_col, text_col)
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def scorer(weights: dict[int, float], bias: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that adds the ``score`` of each text."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Toxicity(weights, bias)
         for batch in batches:
             yield with_columns(batch, [("score", pa.float64())], [model.score(text) for text in texts(batch)])
 
-    scored = map_texts(docs, task, "score double", id_col, text_col)
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return task
+
+
+def drop_toxic(
+    docs: DataFrame,
+    labels: DataFrame,
+    most_labelled: int = 4000,
+    penalty: float = 1.0,
+    threshold: float = 0.7,
+    identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
+    label_col: str = "toxic",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that :func:`score_toxicity` scores below ``threshold``, with all their columns, found in one pass."""
+    sample = docs.select(id_col, text_col)
+    model = fit_toxicity(sample, labels, None, most_labelled, penalty, threshold, identity_terms, label_col, id_col, text_col)
+    return map_rows(docs, scorer(*model), "score double", text_col).where(F.col("score") < threshold).select("row.*")
 
 
 def fit_toxicity(
