@@ -32,9 +32,14 @@ def hashed(feature: str, space: int) -> int:
 def telling_features(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, most: int, least: int) -> np.ndarray:
     """The features, of those in at least ``least`` rows, whose presence differs most clearly between the labels."""
     size = int(columns.max(initial=0)) + 1
-    present = np.divmod(np.unique(rows.astype(np.int64) * size + columns), size)
-    on = labels[present[0]] == 1
-    ones, zeros = np.bincount(present[1][on], minlength=size), np.bincount(present[1][~on], minlength=size)
+    ones, zeros = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+    # some hundred rows at a time; ``rows`` is in order
+    edges = np.searchsorted(rows, np.arange(0, len(labels) + 256, 256))
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        row, column = np.divmod(np.unique(rows[start:end].astype(np.int64) * size + columns[start:end]), size)
+        on = labels[row] == 1
+        ones += np.bincount(column[on], minlength=size)
+        zeros += np.bincount(column[~on], minlength=size)
     n1, n0 = max(1, int(labels.sum())), max(1, int((1 - labels).sum()))
     share = np.clip((ones + zeros) / (n1 + n0), 1e-9, 1 - 1e-9)
     clear = np.abs(ones / n1 - zeros / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))

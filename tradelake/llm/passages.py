@@ -4,6 +4,8 @@ Every run of ``least_words`` words that two documents share is found, wherever i
 run has an anchor, the smallest hash of the shorter runs inside it, which is the same in both documents.
 Only runs whose anchor occurs in several documents are then compared themselves. A passage is made of runs
 that follow or overlap each other, so it ends at the first and last shared word.
+
+Whole paragraphs that are near copies of each other count as shared too, changed words included.
 """
 
 from __future__ import annotations
@@ -15,26 +17,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm.common import ROW, map_texts, numbered, whole_groups
+from tradelake.llm.paragraphs import similar_paragraphs
+from tradelake.llm.words import run_hashes, word_hashes
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``size`` words, given by their hashes."""
-    count = max(0, len(words) - size + 1)
-    total = np.zeros(count, dtype=np.uint64)
-    for at in range(size):
-        total *= MIX
-        total += words[at : at + count]
-    total ^= total >> np.uint64(29)
-    total *= MIX
-    return total ^ (total >> np.uint64(32))
 
 
 def anchors(words: np.ndarray, least_words: int) -> np.ndarray:
@@ -45,47 +35,6 @@ def anchors(words: np.ndarray, least_words: int) -> np.ndarray:
     return np.minimum.reduce([lowest[at : at + count] for at in range(least_words - half + 1)])
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of every word, A-Z like a-z."""
-    words = text.lower().split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-
-
-def clusters(paragraphs: list[bytes], similarity: float) -> list[int]:
-    """For each distinct paragraph (shingle hashes, the first common to all) the first one of its cluster.
-
-    Similar sets of n shingles differ in few of them, so they share one of their few smallest: only those
-    that do are compared, and only until one paragraph of a cluster is found similar.
-    """
-    sets = [frozenset(np.frombuffer(paragraph, dtype=np.uint32).tolist()) for paragraph in paragraphs]
-    root = list(range(len(sets)))
-
-    def top(at: int) -> int:
-        while root[at] != at:
-            root[at] = at = root[root[at]]
-        return at
-
-    seen: dict[int, dict[int, list[int]]] = {}  # by shingle, paragraphs that were in one cluster when noted
-    common = frozenset.intersection(*sets)
-    for at, one in enumerate(sets):
-        rest = sorted(one - common)
-        # two sets with Jaccard similarity s share at least s * n of the n shingles of either
-        differ = len(one) - int(np.ceil(similarity * len(one) - 1e-9))
-        keys = rest[: differ + 1]
-        if len(rest) <= differ:
-            keys.append(-1)  # it may share nothing with its like but what all share
-        for key in keys:
-            for cluster, members in seen.setdefault(key, {}).items():
-                if top(at) != top(cluster) and any(
-                    len(one & sets[other]) >= similarity * len(one | sets[other]) - 1e-9 for other in members
-                ):
-                    low, high = sorted((top(at), top(cluster)))
-                    root[high] = low
-        for key in keys:
-            seen[key].setdefault(top(at), []).append(at)
-    return [top(at) for at in range(len(sets))]
-
-
 def lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """The values as one list from each of ``starts`` to the next."""
     ends = np.append(starts, len(values)).astype(np.int32)
@@ -119,14 +68,16 @@ def stretches(docs: np.ndarray, places: np.ndarray, same_as: np.ndarray) -> list
 
 
 def repeated_passages(
-    docs: DataFrame, least_words: int = 20, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, least_words: int = 20, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Passages of at least ``least_words`` words that stand in documents of smaller ids too.
 
+    These are runs of words that are the same in both, and paragraphs that :func:`similar_paragraphs` finds.
+
     Returns one row per document and passage: the id (a long), ``first_word`` and ``last_word`` (places
     from 0 among the words between ASCII white space) and ``same_as``, a document of a smaller id that has
-    ``least_words`` words of it in a row. Letter case does not matter. All words of a passage are shared, and
-    the words before and after it are not. The document of the smallest id keeps its passage and has no row
+    ``least_words`` words of it in a row or a near copy of its paragraph. Letter case does not matter. Outside of
+    near copies all words of a passage are shared, and the words before and after it are not. The document of the smallest id keeps its passage and has no row
     for it. Repeats within one document are left alone, rows of a repeated id count as one document, and rows
     without an id, missing texts and texts of fewer words take no part.
     """
@@ -198,6 +149,8 @@ def repeated_passages(
     found = found.withColumn("spread", F.coalesce("key", F.xxhash64("doc", "first"))).drop("key")
     found = found.repartition("spread").sortWithinPartitions("spread")
     found = found.mapInArrow(repeated, "doc long, first int, last int, same_as long")
+    near = similar_paragraphs(docs, least_words, similarity, id_col=id_col, text_col=text_col)
+    found = found.unionAll(near.select(id_col, "first_word", F.col("last_word") - (least_words - 1), "same_as"))
     by_place = Window.partitionBy("doc").orderBy("first")
     reached = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1)) + least_words
     return (
@@ -223,7 +176,7 @@ def without_passages(text: bytes, passages: list[tuple[int, int]]) -> bytes:
     return b"".join([*left, text[at:]])
 
 
-def drop_repeated_passages(docs: DataFrame, least_words: int = 20, text_col: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, least_words: int = 20, similarity: float = 0.8, text_col: str = "text") -> DataFrame:
     """The documents without the passages that ``repeated_passages`` finds; all rows and columns stay.
 
     Each row is a document of its own, whatever its id. The first row that has a passage keeps it.
@@ -239,7 +192,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20, text_col: str
         )
 
     rows = numbered(docs)
-    found = repeated_passages(rows, least_words, ROW, text_col)
+    found = repeated_passages(rows, least_words, similarity, ROW, text_col)
     by_doc = found.groupBy(F.col(ROW).alias("__doc")).agg(
         F.collect_list(F.struct("first_word", "last_word")).alias("__passages")
     )

@@ -102,9 +102,11 @@ def fit(
     other = np.flatnonzero(~written)
     original = np.array([at[text] for text in texts_seen[other].tolist()], dtype=np.int64)
 
-    own = written[rows]
-    place = np.cumsum(written) - 1
-    chosen = telling_features(place[rows[own]], columns[own], labels[written], features, least=3)
+    if len(other):
+        own, place = written[rows], (np.cumsum(written) - 1).astype(np.int32)
+        chosen = telling_features(place[rows[own]], columns[own], labels[written], features, least=3)
+    else:
+        chosen = telling_features(rows, columns, labels, features, least=3)
     inside = np.isin(columns, chosen)
     rows, columns = rows[inside], np.searchsorted(chosen, columns[inside])
     weights, bias, adam = np.zeros(len(chosen)), np.full(1, -2.0), Adam(0.05)
