@@ -192,14 +192,14 @@ RELATIONS = [
 ]
 
 
-def hotel_foreign_key_check(tables: dict[str, DataFrame]) -> DataFrame:
+def hotel_foreign_key_check(tables: dict[str, DataFrame], relations: list[tuple[str, ...]] = RELATIONS) -> DataFrame:
     """Child rows whose reference has no parent: (relation, child_key, missing_value).
 
     Each child table is scanned once for all of its references (see
     :func:`foreign_key_violations_by_child`).
     """
     by_child: dict[tuple[str, str], list] = {}
-    for relation, child, child_key, column, parent, parent_key in RELATIONS:
+    for relation, child, child_key, column, parent, parent_key in relations:
         by_child.setdefault((child, child_key), []).append((relation, column, tables[parent], parent_key))
     out = None
     for (child, child_key), refs in by_child.items():
