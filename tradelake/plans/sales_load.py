@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.session import new_location
+from tradelake.sources.files import storage_of
 from tradelake.tables import INVOICE_LINES_SCHEMA, Tables, codes_of_type, customers_once, table_path
 
 
@@ -13,24 +18,38 @@ class SchemaMismatch(ValueError):
     """Stored files do not carry the declared schema."""
 
 
+def column_names(spark: SparkSession, path: str) -> DataFrame:
+    """(file, columns) of the Parquet files under a path, read by tasks from the files' footers alone."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = batch.column(0).to_pylist()
+            columns = []
+            for file in files:
+                storage, place = storage_of(file)
+                with storage.open_input_file(place) as source:
+                    columns.append(pq.read_schema(source).names)
+            yield pa.RecordBatch.from_arrays([pa.array(files, pa.string()), pa.array(columns, pa.list_(pa.string()))], ["file", "columns"])
+
+    return spark.read.format("binaryFile").load(path).select("path").mapInArrow(read, "file string, columns array<string>")
+
+
 def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet files with a declared schema; a file with other column names or types fails the read.
 
     Merging the schemas of all files shows further columns, and fails on other types. A column that a file lacks
-    reads as NULL, so the files in which some column holds nothing else are looked at one by one.
+    would read as NULL, so each file's own column names are checked too. Both read footers, no rows.
     """
     declared = spark.createDataFrame([], schema).schema
     found = spark.read.option("mergeSchema", True).parquet(path).schema
     mismatched = [f.name for f in declared.fields if f.name not in found.fieldNames() or found[f.name].dataType != f.dataType]
     if mismatched or len(found.fields) != len(declared.fields):
         raise SchemaMismatch(f"files at {path} do not match the declared schema: {mismatched or found.simpleString()}")
-    rows = spark.read.schema(declared).parquet(path)
-    filled = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(c).alias(c) for c in declared.names])
-    for row in filled.where(F.least(*declared.names) == 0).select("file").toLocalIterator():
-        lacking = set(declared.names) - set(spark.read.parquet(row.file).columns)
-        if lacking:
-            raise SchemaMismatch(f"{row.file} lacks the columns {sorted(lacking)}")
-    return rows
+    missing = F.array_except(F.array(*map(F.lit, declared.names)), "columns")
+    lacking = column_names(spark, path).select("file", missing.alias("missing")).where(F.size("missing") > 0).first()
+    if lacking:
+        raise SchemaMismatch(f"{lacking.file} lacks the columns {sorted(lacking.missing)}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def classify_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:
