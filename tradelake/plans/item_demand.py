@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradelake.session import work_dir
 from tradelake.tables import Tables, one_row_per_key
 
 
@@ -67,10 +68,13 @@ def items_bought_together(invoices: DataFrame, invoice_lines: DataFrame) -> Data
     """Every pair of stock items that share an invoice, with the number of such invoices and the lift.
 
     The lift tells how many times more often the two meet than if each were bought by chance. Invoices are
-    first reduced to their different items. Pairing is a join of invoices with themselves, so an invoice of very many
-    items is split over tasks and never held in memory; pairs are counted before they are shuffled.
+    first reduced to their different items, which are written once, as pairs and both counts read them.
+    Pairing is a join of invoices with themselves, so an invoice of very many items is split over tasks and
+    never held in memory; pairs are counted before they are shuffled.
     """
     baskets = invoice_lines.select("invoice_id", "stock_item_id").distinct().join(invoices.select("invoice_id"), "invoice_id", "left_semi")
+    work_dir(invoices.sparkSession)
+    baskets = baskets.checkpoint(eager=True)
     a = baskets.withColumnRenamed("stock_item_id", "item_a")
     b = baskets.withColumnRenamed("stock_item_id", "item_b")
     pairs = a.join(b, "invoice_id").where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("invoice_count"))
