@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.common import kept, map_texts, whole_groups, with_columns
-from tradelake.llm.components import connected_components
+from tradelake.llm.components import connected_components, join_places
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -97,13 +97,7 @@ def close_links(
         one, two = one[close], two[close]
         left.append(nodes[one])
         right.append(nodes[two])
-        while len(one):
-            tops = joined[one], joined[two]
-            np.minimum.at(joined, np.maximum(*tops), np.minimum(*tops))
-            while not np.array_equal(lower := joined[joined], joined):
-                joined = lower
-            apart = joined[one] != joined[two]
-            one, two = one[apart], two[apart]
+        join_places(joined, one, two)
     return np.concatenate(left), np.concatenate(right)
 
 
