@@ -26,10 +26,10 @@ def rotation(sample: np.ndarray) -> np.ndarray:
 class Block:
     """The queries of one block with their best candidates so far."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, turn: np.ndarray, head: int, k: int):
-        self.ids, self.vectors, self.turn, self.head, self.k = ids, vectors, turn, head, k
+    def __init__(self, rows: np.ndarray, vectors: np.ndarray, turn: np.ndarray, head: int, k: int):
+        self.rows, self.vectors, self.turn, self.head, self.k = rows, vectors, turn, head, k
         self.front, self.rest = self.split(vectors)
-        self.floor = np.full(len(ids), -np.inf)  # the k-th best score
+        self.floor = np.full(len(rows), -np.inf)  # the k-th best score
         #: Queries, scores and candidates: the best ones first, then those found since.
         self.found = [(np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(0, dtype=np.int64))]
         self.new = 0
@@ -38,8 +38,8 @@ class Block:
         turned = vectors @ self.turn
         return turned[:, : self.head], np.linalg.norm(turned[:, self.head :], axis=1)
 
-    def offer(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Compare with candidates, none of them longer than earlier ones."""
+    def offer(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare with candidates, none of them longer than earlier ones; a row is no candidate for itself."""
         lengths = np.linalg.norm(self.vectors, axis=1)
         longest = np.linalg.norm(vectors[0]) if len(vectors) else 0.0
         slack = 1e-6 * (1 + lengths * longest)
@@ -48,7 +48,7 @@ class Block:
             return
         front, rest = self.split(vectors)
         bound = self.front[live] @ front.T + np.outer(self.rest[live], rest) + slack[live, None]
-        hopeful = (bound >= self.floor[live, None]) & (self.ids[live, None] != ids)
+        hopeful = (bound >= self.floor[live, None]) & (self.rows[live, None] != rows)
         columns = np.flatnonzero(hopeful.any(0))
         if not len(columns):
             return
@@ -59,7 +59,7 @@ class Block:
         row, column = np.nonzero(scores > -np.inf)
         self.found.append((live[row], scores[row, column], ids[columns[column]]))
         self.new += len(row)
-        if self.new > len(self.ids) * self.k // 2:
+        if self.new > len(self.rows) * self.k // 2:
             self.best()
 
     def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,7 +91,8 @@ def top_inner_products(
 
     Components become the whole numbers floor(``scale`` * x), so scores are exact while they stay below
     2**53. Returns ``query_id``, ``rank`` from 1, the id of the found row and ``score``; ties go to the
-    smaller id, and rows with the query's own id are left out. Vectors that are missing or have a missing
+    smaller id. Each query is compared with every row but itself; rows that repeat an id are rows of their own, as
+    candidates and as queries, which then have a ranking each. Vectors that are missing or have a missing
     or infinite component, and rows without an id, take no part. Shorter vectors count as filled up with
     zeros. The rotation is fitted to ``sample`` vectors; it affects speed alone.
     """
@@ -100,7 +101,12 @@ def top_inner_products(
     rows = kept(
         vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull())
         .where(~wrong)
-        .select(F.col(id_col).cast("long").alias("id"), whole.alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
+        .select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(id_col).cast("long").alias("id"),
+            whole.alias("vector"),
+            F.coalesce(queries, F.lit(False)).alias("asks"),
+        )
         .withColumn("length", F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     )
     count, asking, size = rows.agg(F.count("id"), F.count_if("asks"), F.max(F.size("vector"))).first()
@@ -116,17 +122,18 @@ def top_inner_products(
         filled[np.arange(size) < sizes[:, None]] = flat
         return filled
 
-    fitted = rows.orderBy(F.xxhash64("id")).limit(sample).select("vector").toArrow().column(0).combine_chunks()
+    fitted = rows.orderBy(F.xxhash64("row")).limit(sample).select("vector").toArrow().column(0).combine_chunks()
     turn = rotation(matrix(fitted if isinstance(fitted, pa.Array) else pa.concat_arrays(fitted.chunks)))
 
     def part(parts: int, seed: int) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(parts)).cast("int")
+        return F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(parts)).cast("int")
 
     def every(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    asked = rows.where("asks").select(part(blocks, 1).alias("block"), every(slices).alias("slice"), "id", "vector", "length", "asks")
-    offered = rows.select(every(blocks).alias("block"), part(slices, 2).alias("slice"), "id", "vector", "length", F.lit(False).alias("asks"))
+    columns = ["row", "id", "vector", "length"]
+    asked = rows.where("asks").select(part(blocks, 1).alias("block"), every(slices).alias("slice"), *columns, "asks")
+    offered = rows.select(every(blocks).alias("block"), part(slices, 2).alias("slice"), *columns, F.lit(False).alias("asks"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "block", "slice"):
@@ -134,22 +141,23 @@ def top_inner_products(
             cuts = [0, *(np.flatnonzero(pair[1:] != pair[:-1]) + 1).tolist(), len(pair)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 group = batch.slice(start, end - start)
-                ids, middle = group.column("id").to_numpy(), group.column("asks").true_count
+                own, ids = group.column("row").to_numpy(), group.column("id").to_numpy()
+                middle = group.column("asks").true_count
                 if not middle:
                     continue
-                best = Block(ids[:middle], matrix(group.column("vector").slice(0, middle)), turn, head, k)
+                best = Block(own[:middle], matrix(group.column("vector").slice(0, middle)), turn, head, k)
                 step = max(64, (1 << 21) // middle)  # some two million pairs at a time
                 for at in range(middle, len(ids), step):
-                    best.offer(ids[at : at + step], matrix(group.column("vector").slice(at, step)))
+                    best.offer(own[at : at + step], ids[at : at + step], matrix(group.column("vector").slice(at, step)))
                 query, score, found = best.best()
-                columns = [best.ids[query], found, score.astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query_id", "id", "score"])
+                values = [own[query], ids[query], found, score.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(value) for value in values], ["row", "query_id", "id", "score"])
 
     met = asked.unionAll(offered).repartition("block", "slice")
     best = met.sortWithinPartitions("block", "slice", F.desc("asks"), F.desc("length")).mapInArrow(
-        search, "query_id long, id long, score long"
+        search, "row long, query_id long, id long, score long"
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "id")
     return (
         best.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
