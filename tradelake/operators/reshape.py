@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+#: Cells that a task lays out at once.
+CELLS = 4_000_000
 
 
 class TooManyLabels(ValueError):
@@ -30,12 +36,37 @@ def pivot_sum(
 ) -> DataFrame:
     """One column per (key, label): the sum of ``value`` for that key, NULL when it has no rows.
 
-    Spark aggregates (rows, key) first and then folds keys into columns, so the wide step works on
-    pre-aggregated rows.
+    Spark sums by (rows, key) and gathers the sums of each row; tasks then lay them out by column. The plan
+    holds no expression per column, so hundreds of thousands of labels leave room on the driver.
     """
-    keys = [k for k, _ in labels]
-    wide = df.groupBy(*rows).pivot(key, keys).agg(F.sum(value))
-    return wide.toDF(*rows, *[lbl for _, lbl in labels])
+    sums = df.groupBy(*rows, key).agg(F.sum(value).alias("__sum"))
+    names = [label for _, label in labels]
+    # labels may be equal, columns of a task's output may not
+    unique = names if len({*rows, *names}) == len(rows) + len(names) else [f"__{at}" for at in range(len(names))]
+    kind = sums.schema["__sum"].dataType
+    schema = StructType([*(sums.schema[name] for name in rows), *(StructField(name, kind) for name in unique)])
+    places = {one: at for at, (one, _) in enumerate(labels)}
+    width = len(rows)
+
+    def laid_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, CELLS // max(1, len(places)))
+        for whole in batches:
+            for start in range(0, whole.num_rows, step):
+                batch = whole.slice(start, step)
+                lists = batch.column(width)
+                cells, sizes = lists.flatten(), lists.value_lengths().to_numpy()
+                own_keys, values = cells.flatten()
+                place = np.array([places.get(one, -1) for one in own_keys.to_pylist()], dtype=np.int64)
+                row = np.repeat(np.arange(batch.num_rows), sizes)
+                source = np.full((len(places), batch.num_rows), -1)
+                source[place[place >= 0], row[place >= 0]] = np.flatnonzero(place >= 0)
+                flat = values.take(pa.array(source.ravel(), mask=source.ravel() < 0))
+                columns = [flat.slice(at * batch.num_rows, batch.num_rows) for at in range(len(places))]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:width], *columns], schema.names)
+
+    gathered = sums.groupBy(*rows).agg(F.collect_list(F.struct(F.col(key).alias("key"), "__sum")).alias("__cells"))
+    wide = gathered.mapInArrow(laid_out, schema)
+    return wide if unique is names else wide.toDF(*rows, *names)
 
 
 def unpivot_non_null(
