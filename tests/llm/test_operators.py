@@ -14,7 +14,8 @@ from tradelake.llm.components import connected_components
 from tradelake.llm.decontamination import benchmark_matches, drop_matches
 from tradelake.llm.language_id import Parser, identify_languages
 from tradelake.llm.packing import pack_documents
-from tradelake.llm.paragraphs import probably_among, similar_paragraphs
+from tradelake.llm import paragraphs
+from tradelake.llm.paragraphs import pairs_between, probably_among, similar_paragraphs
 from tradelake.llm.passages import drop_repeated_passages, repeated_passages
 from tradelake.llm.quality import score_quality
 from tradelake.llm.sharding import minimax_cuts, shard_documents
@@ -322,6 +323,28 @@ def test_near_copies_of_paragraphs_are_found(spark, nothing):
     assert repeated_passages(short, least_words=15).count() == 4
 
 
+def test_no_near_copy_of_a_paragraph_is_missed(spark):
+    """Made-up paragraphs, each with a copy that is just similar enough, and variants of one that differ from each other."""
+    texts = [prose(5000 + number, 40).split() for number in range(600)]
+    copies = [[*words[:36], *(f"x{number}y{at}" for at in range(4))] for number, words in enumerate(texts)]
+    chain = [prose(9000, 60).split()]
+    for at in range(30):
+        chain.append([*chain[-1][2:], f"p{at}", f"q{at}"])
+    made = [(at, " ".join(words)) for at, words in enumerate([*texts, *copies, *chain])]
+    table = spark.createDataFrame(made, "doc_id long, text string").repartition(4)
+    found = {row.doc_id: row.same_as for row in similar_paragraphs(table).collect()}
+    assert found == {**{600 + at: at for at in range(600)}, **{1200 + at: 1200 for at in range(1, 31)}}
+
+
+def test_pairs_of_different_labels(monkeypatch):
+    monkeypatch.setattr(paragraphs, "PAIRS", 5)
+    key, label = np.array([1, 1, 1, 1, 2, 3, 3, 3, 3]), np.array([4, 4, 5, 6, 4, 7, 7, 8, 8])
+    found = [pair for ends in pairs_between(key, label) for pair in zip(*map(np.ndarray.tolist, ends), strict=True)]
+    places = range(len(key))
+    assert found == [(a, b) for a in places for b in places if a < b and key[a] == key[b] and label[a] != label[b]]
+    assert list(pairs_between(key[:0], label[:0])) == []
+
+
 def test_simhash_groups(spark, docs, rows, nothing):
     base = prose(8, 400).split()
     near = [(100 + at, " ".join([*base[:at], "zz", *base[at + 1 :]])) for at in range(0, 60, 3)]

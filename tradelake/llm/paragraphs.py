@@ -1,8 +1,11 @@
-"""Paragraphs that are near copies of each other, by MinHash bands.
+"""Paragraphs that are near copies of each other, by MinHash bands and an exact search for what those leave.
 
 Each paragraph's smallest hashes under several random orders are joined to bands. Paragraphs that share a band
 are compared by their exact sets of word shingles, and those that are similar enough form clusters. Equal
 paragraphs are one from the start.
+
+Bands miss some pairs. Two similar sets always share one of their first few shingles in a common order, however, so
+paragraphs of different clusters that do are compared as well. No pair that would change the clusters is left out.
 """
 
 from __future__ import annotations
@@ -15,12 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.common import map_texts, stored
+from tradelake.llm.common import map_texts, stored, whole_groups
 from tradelake.llm.components import connected_components
 from tradelake.llm.words import MIX, run_hashes, word_hashes
 
 BLANK_LINE = re.compile(rb"\n[ \t\r]*\n")
 
+#: Documents whose shingles a task holds at once.
+DOCUMENTS = 2_000
+#: Pairs that a task looks at at once.
+PAIRS = 2_000_000
+#: The upper bits of a paragraph's number, one for each class of shingles: whether it has an odd number of them.
+PARITIES = 48
+
 
 def paragraph_sizes(text: bytes) -> list[int]:
     """The words of each paragraph: what stands between blank lines or, in a text without any, each line."""
@@ -43,6 +53,47 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray, bands: int, rows: int) -
     return keys
 
 
+def numbers(shingles: np.ndarray, starts: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """A number for each paragraph: the parities of its different shingles, then bits of its hash ``whole``.
+
+    Each shingle that only one of two paragraphs has changes one parity, so at least as many shingles differ as
+    parities do.
+    """
+    if not len(starts):
+        return np.zeros(0, dtype=np.int64)
+    parities = np.bitwise_xor.reduceat(np.uint64(1) << (shingles >> np.uint64(8)) % np.uint64(PARITIES), starts)
+    rest = np.uint64(64 - PARITIES)
+    return (parities << rest | whole >> np.uint64(PARITIES)).view(np.int64)
+
+
+def may_be_alike(one: np.ndarray, two: np.ndarray, sizes: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether paragraphs of these numbers and set sizes can reach the similarity; false only where they can't."""
+    rest = np.uint64(64 - PARITIES)
+    differing = np.bitwise_count((one.view(np.uint64) ^ two.view(np.uint64)) >> rest)
+    most = (1 - similarity) / (1 + similarity) * (sizes + others) + 1e-6
+    return (differing <= most) & (np.minimum(sizes, others) >= similarity * np.maximum(sizes, others) - 1e-6)
+
+
+def pairs_between(key: np.ndarray, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all pairs of an equal key and different labels, some ``PAIRS`` at a time; rows are sorted by both."""
+    if not len(key):
+        return
+    new_key = np.append(key[1:] != key[:-1], True)
+    ends = np.flatnonzero(new_key) + 1
+    runs = np.flatnonzero(new_key | np.append(label[1:] != label[:-1], True)) + 1
+    places = np.arange(len(key))
+    first = runs[np.searchsorted(runs, places, "right")]
+    counts = ends[np.searchsorted(ends, places, "right")] - first
+    before = np.cumsum(counts) - counts
+    at = 0
+    while at < len(key):
+        end = max(at + 1, int(np.searchsorted(before, before[at] + PAIRS)))
+        own = counts[at:end]
+        one = np.repeat(places[at:end], own)
+        yield one, np.arange(len(one)) - np.repeat(before[at:end] - before[at], own) + np.repeat(first[at:end], own)
+        at = end
+
+
 def lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values))
 
@@ -83,13 +134,12 @@ def similar_paragraphs(
     or are linked by others that do; letter case does not matter. Returns the id (a long), ``first_word`` and
     ``last_word`` (places among the document's words) and ``same_as``, the smallest id of the cluster. Equal
     paragraphs are only reported where their cluster holds another one too, and paragraphs of fewer than
-    ``shingle_words`` words not at all. The bands find 98.7 % of the pairs
-    at a similarity of 0.8, and more above. Rows without an id and missing texts take no part.
+    ``shingle_words`` words not at all. Rows without an id and missing texts take no part.
     """
     least_words = max(least_words, shingle_words)
 
     def paragraphs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Of a batch's paragraphs: document, first and last word; their shingles and where each one's end; a number for each."""
+        """Of a batch's paragraphs: document, first and last word; their different shingles in order and where each one's end; a number for each."""
         found, shingles = [], [np.zeros(0, dtype=np.uint64)]
         for doc, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
             sizes = paragraph_sizes(text.as_py())
@@ -107,26 +157,53 @@ def similar_paragraphs(
         # the order of shingles counts here: equal numbers mean equal paragraphs
         place = np.arange(len(flat), dtype=np.uint64) - np.repeat(ends - size, size).astype(np.uint64)
         whole = np.add.reduceat(flat * (place * MIX | np.uint64(1)), ends - size) if len(size) else flat
-        return np.stack(places), flat, ends, whole.view(np.int64)
+        owner = np.repeat(np.arange(len(size)), size)
+        flat = flat[np.lexsort((flat, owner))]
+        new = np.ones(len(flat), dtype=bool)
+        new[1:] = (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])
+        flat, ends = flat[new], np.cumsum(np.bincount(owner[new], minlength=len(size)))
+        return np.stack(places), flat, ends, numbers(flat, np.append(0, ends[:-1])[: len(ends)], whole)
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.slice(at, DOCUMENTS) for batch in batches for at in range(0, batch.num_rows, DOCUMENTS))
+
+    def heads(ends: np.ndarray, own: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the first ``most`` shingles of the paragraphs ``own``, and where each one's end."""
+        upto = np.cumsum(most)
+        starts = ends[own] - np.diff(ends, prepend=0)[own]
+        return np.arange(most.sum()) + np.repeat(starts - upto + most, most), upto
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (doc, first, last), flat, ends, whole = paragraphs(batch)
-            keys = band_keys(flat, np.append(0, ends[:-1])[: len(ends)], bands, rows).T.copy()
-            columns = [pa.array(doc), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(whole)]
-            columns.append(lists(keys.ravel().view(np.int64), np.arange(1, len(doc) + 1) * bands))
-            yield pa.RecordBatch.from_arrays(columns, ["id", "first", "last", "paragraph", "bands"])
+        for batch in parts(batches):
+            (doc, first, last), flat, ends, number = paragraphs(batch)
+            bands_of = band_keys(flat, np.append(0, ends[:-1])[: len(ends)], bands, rows).T.copy()
+            columns = [pa.array(doc), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(number)]
+            columns.append(lists(bands_of.ravel().view(np.int64), np.arange(1, len(doc) + 1) * bands))
+            # so many of the first shingles that a similar paragraph has one of them among its own
+            sizes = np.diff(ends, prepend=0)
+            most = sizes - np.ceil(similarity * sizes - 1e-6).astype(np.int64) + 1
+            places, upto = heads(ends, np.arange(len(doc)), most)
+            columns += [pa.array(sizes, pa.int32()), lists(flat[places].view(np.int64), upto)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "first", "last", "paragraph", "bands", "size", "keys"])
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (doc, *_), flat, ends, whole = paragraphs(batch)
-            # a paragraph that a batch repeats is told once
-            chosen = np.unique(whole, return_index=True)[1]
-            sizes = np.diff(ends, prepend=0)
-            wanted = np.zeros(len(doc), dtype=bool)
-            wanted[chosen] = True
-            sets = lists(flat[np.repeat(wanted, sizes)].astype(np.uint32).view(np.int32), np.cumsum(sizes[wanted]))
-            yield pa.RecordBatch.from_arrays([pa.array(doc[wanted]), pa.array(whole[wanted]), sets], ["id", "paragraph", "shingles"])
+        for batch in parts(batches):
+            (doc, *_), flat, ends, number = paragraphs(batch)
+            # a paragraph that is repeated here is told once
+            own = np.unique(number, return_index=True)[1]
+            places, upto = heads(ends, own, np.diff(ends, prepend=0)[own])
+            sets = lists(flat[places].astype(np.uint32).view(np.int32), upto)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[own]), pa.array(number[own]), sets], ["id", "paragraph", "shingles"])
+
+    def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of different clusters that share a key and can be similar."""
+        for batch in whole_groups(batches, "key"):
+            key, label, number, size = (batch.column(name).to_numpy() for name in ("key", "label", "paragraph", "size"))
+            for one, two in pairs_between(key, label):
+                likely = may_be_alike(number[one], number[two], size[one], size[two], similarity)
+                ends = np.sort(np.stack([number[one[likely]], number[two[likely]]]), axis=0)
+                low, high = np.unique(ends, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["one", "two"])
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each paragraph with the first of its band and with the one before it; nothing else is held."""
@@ -144,26 +221,38 @@ def similar_paragraphs(
             yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["one", "two"])
             band, head, last = key[-1], heads[-1], own[-1]
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar by their whole sets of shingles."""
+        pairs = stored(pairs.distinct(), "paragraph-pairs")
+        # written, so that Spark can send it to the paragraphs where it is small
+        wanted = stored(pairs.select(F.explode(F.array("one", "two")).alias("wanted")).distinct(), "paragraphs-met")
+        # shingles are as large as the texts, so they are found anew for these paragraphs rather than kept for all
+        sets = map_texts(source, shingled, "paragraph long, shingles array<int>", "doc").select("paragraph", "shingles")
+        sets = probably_among(sets, "paragraph", wanted, "wanted")
+        # no semi join: Spark would do that one first and shuffle all sets
+        sets = sets.join(wanted, F.col("paragraph") == F.col("wanted")).drop("wanted").dropDuplicates(["paragraph"])
+        both = pairs.join(sets.select(F.col("paragraph").alias("one"), F.col("shingles").alias("left")), "one").join(
+            sets.select(F.col("paragraph").alias("two"), F.col("shingles").alias("right")), "two"
+        )
+        alike = F.size(F.array_intersect("left", "right")) >= similarity * F.size(F.array_union("left", "right")) - 1e-9
+        return both.where(alike).select("one", "two")
+
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
-    columns = "first int, last int, paragraph long, bands array<long>"
+    columns = "first int, last int, paragraph long, bands array<long>, size int, keys array<long>"
     all_paragraphs = stored(map_texts(source, described, columns, "doc"), "paragraphs")
     different = all_paragraphs.select("paragraph", "bands").distinct()
     keyed = different.select("paragraph", "bands", F.posexplode("bands").alias("band", "key"))
     # paragraphs that share the next band too stand side by side
     keyed = keyed.select("key", F.shiftright(F.get("bands", (F.col("band") + 1) % bands), 32).cast("int").alias("next"), "paragraph")
     keyed = keyed.repartition("key").sortWithinPartitions("key", "next", "paragraph")
-    pairs = stored(keyed.mapInArrow(met, "one long, two long").where("one <> two").distinct(), "paragraph-pairs")
-    # written, so that Spark can send it to the paragraphs where it is small
-    wanted = stored(pairs.select(F.explode(F.array("one", "two")).alias("wanted")).distinct(), "paragraphs-met")
-    # shingles are as large as the texts, so they are found anew for these paragraphs rather than kept for all
-    sets = map_texts(source, shingled, "paragraph long, shingles array<int>", "doc").select("paragraph", "shingles")
-    sets = probably_among(sets, "paragraph", wanted, "wanted")
-    sets = sets.join(wanted, F.col("paragraph") == F.col("wanted"), "left_semi").dropDuplicates(["paragraph"])
-    both = pairs.join(sets.select(F.col("paragraph").alias("one"), F.col("shingles").alias("left")), "one").join(
-        sets.select(F.col("paragraph").alias("two"), F.col("shingles").alias("right")), "two"
-    )
-    alike = F.size(F.array_intersect("left", "right")) >= similarity * F.size(F.array_union("left", "right")) - 1e-9
-    clusters = connected_components(both.where(alike).select("one", "two"), "one", "two")
+    clusters = connected_components(linked(keyed.mapInArrow(met, "one long, two long").where("one <> two")), "one", "two")
+    # what the bands missed: only pairs of different clusters can still change them
+    first = all_paragraphs.select("paragraph", "size", "keys").dropDuplicates(["paragraph"])
+    first = first.join(clusters, F.col("paragraph") == F.col("node"), "left")
+    first = first.select(F.explode("keys").alias("key"), F.coalesce("root", "paragraph").alias("label"), "paragraph", "size")
+    first = first.repartition("key").sortWithinPartitions("key", "label")
+    missed = linked(first.mapInArrow(apart, "one long, two long"))
+    clusters = connected_components(clusters.select(F.col("node").alias("one"), F.col("root").alias("two")).unionAll(missed), "one", "two")
     clusters = clusters.unionAll(clusters.select(F.col("root").alias("node"), "root").distinct())
     members = all_paragraphs.select("doc", "first", "last", "paragraph").join(clusters, F.col("paragraph") == F.col("node"))
     least = members.groupBy(F.col("root").alias("of")).agg(F.min("doc").alias("same_as"))
