@@ -336,6 +336,16 @@ def test_no_near_copy_of_a_paragraph_is_missed(spark):
     assert found == {**{600 + at: at for at in range(600)}, **{1200 + at: 1200 for at in range(1, 31)}}
 
 
+def test_all_near_copies_of_paragraphs_are_cut(spark):
+    """Made-up paragraphs, each with a copy that is just similar enough; other words follow in a paragraph of their own."""
+    texts = [prose(5000 + number, 40).split() for number in range(300)]
+    copies = [[*words[:36], *(f"x{number}y{at}" for at in range(4))] for number, words in enumerate(texts)]
+    made = [(at, f"{' '.join(words)}\nend {at}") for at, words in enumerate([*texts, *copies])]
+    table = spark.createDataFrame(made, "doc_id long, text string").coalesce(1)
+    left = {row.doc_id: row.text for row in drop_repeated_passages(table).collect()}
+    assert left == {at: text if at < 300 else f"end {at}" for at, text in made}
+
+
 def test_pairs_of_different_labels(monkeypatch):
     monkeypatch.setattr(paragraphs, "PAIRS", 5)
     key, label = np.array([1, 1, 1, 1, 2, 3, 3, 3, 3]), np.array([4, 4, 5, 6, 4, 7, 7, 8, 8])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -81,6 +82,17 @@ def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.R
         yield pa.concat_batches(held)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once Python and the JVM of the driver have collected the frames and plans that refer to them. A driver
+    with little to do may not collect garbage for a long time, and the files of all steps would then fill the disks
+    together.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def kept(frame: DataFrame) -> DataFrame:
     """The frame written once to the shared checkpoint folder, so that later steps don't compute it again."""
     work_dir(frame.sparkSession)

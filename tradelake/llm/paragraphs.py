@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.common import map_texts, stored, whole_groups
+from tradelake.llm.common import free_shuffles, map_texts, stored, whole_groups
 from tradelake.llm.components import connected_components
 from tradelake.llm.words import MIX, run_hashes, word_hashes
 
@@ -224,6 +224,7 @@ def similar_paragraphs(
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar by their whole sets of shingles."""
         pairs = stored(pairs.distinct(), "paragraph-pairs")
+        free_shuffles(docs.sparkSession)
         # written, so that Spark can send it to the paragraphs where it is small
         wanted = stored(pairs.select(F.explode(F.array("one", "two")).alias("wanted")).distinct(), "paragraphs-met")
         # shingles are as large as the texts, so they are found anew for these paragraphs rather than kept for all
@@ -246,6 +247,7 @@ def similar_paragraphs(
     keyed = keyed.select("key", F.shiftright(F.get("bands", (F.col("band") + 1) % bands), 32).cast("int").alias("next"), "paragraph")
     keyed = keyed.repartition("key").sortWithinPartitions("key", "next", "paragraph")
     clusters = connected_components(linked(keyed.mapInArrow(met, "one long, two long").where("one <> two")), "one", "two")
+    free_shuffles(docs.sparkSession)
     # what the bands missed: only pairs of different clusters can still change them
     first = all_paragraphs.select("paragraph", "size", "keys").dropDuplicates(["paragraph"])
     first = first.join(clusters, F.col("paragraph") == F.col("node"), "left")
@@ -253,6 +255,7 @@ def similar_paragraphs(
     first = first.repartition("key").sortWithinPartitions("key", "label")
     missed = linked(first.mapInArrow(apart, "one long, two long"))
     clusters = connected_components(clusters.select(F.col("node").alias("one"), F.col("root").alias("two")).unionAll(missed), "one", "two")
+    free_shuffles(docs.sparkSession)
     clusters = clusters.unionAll(clusters.select(F.col("root").alias("node"), "root").distinct())
     members = all_paragraphs.select("doc", "first", "last", "paragraph").join(clusters, F.col("paragraph") == F.col("node"))
     least = members.groupBy(F.col("root").alias("of")).agg(F.min("doc").alias("same_as"))
