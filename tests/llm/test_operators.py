@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from array import array
 from collections import defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from tradelake.llm.components import connected_components
 from tradelake.llm.decontamination import benchmark_matches, drop_matches
 from tradelake.llm.language_id import Parser, identify_languages
-from tradelake.llm.packing import pack_documents
+from tradelake.llm.packing import WordIds, pack_documents
 from tradelake.llm import paragraphs
 from tradelake.llm.paragraphs import pairs_between, probably_among, similar_paragraphs
 from tradelake.llm.passages import drop_repeated_passages, repeated_passages
@@ -452,3 +453,15 @@ def test_a_bitmap_keeps_all_members_and_few_others(spark):
     found = probably_among(numbers, "id", members, "member")
     assert found.where("id % 10 = 0").count() == 20_000 and found.count() < 50_000
     assert probably_among(numbers, "id", members.where("false"), "member").count() == 0
+
+
+def test_packing_encodes_simple_words_together():
+    """Made-up words: all that are plain take one call of the tokenizer, and each text keeps its own ids."""
+    with open(os.path.join(VOCABULARIES, "word_bpe_49k.json"), encoding="utf-8") as file:
+        known = WordIds(file.read())
+    texts = ["Blorp, quizzle\nblorp!", "", "Zanthe <|endoftext|> don't été Été...", "quizzle  42 Straße"]
+    expected = [array("I", known.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + b"\1\0\0\0" for text in texts]
+    encode, calls = known.encode, []
+    known.encode = lambda words: calls.append(words) or encode(words)
+    assert list(known.documents(texts, b"\1\0\0\0")) == expected
+    assert sorted(len(words) for words in calls) == [1, 1, 4]

@@ -11,14 +11,15 @@ are not full.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -39,31 +40,96 @@ PIECE_COLUMNS = (
 
 
 #: A word of Latin letters with signs after it; the tokenizer lowers its case and splits it there.
-SIMPLE = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@[-`{-~]*)")
+SIMPLE = r"^(?P<letters>[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]+)(?P<signs>[!-&(-/:-@\[-`{-~]*)$"
+#: Stands for the end of a document among its words; texts are split there, so it is no word of theirs.
+END = "\n"
+#: Bytes of text whose words a task looks up at once.
+PART_BYTES = 1 << 23
 
 
-class WordIds(dict):
-    """Token ids, as little-endian 32-bit numbers, by word; a word is what stands between blanks."""
+def lists_at(values: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists at ``places`` one after the other, and where each one ends; so are ``values`` and ``ends`` made up."""
+    sizes = np.diff(ends, prepend=0)[places]
+    upto = np.cumsum(sizes)
+    return values[np.arange(sizes.sum()) + np.repeat(ends[places] - upto, sizes)], upto
+
+
+class WordIds:
+    """Token ids of texts, from those of their words; a word is what stands between blanks.
+
+    Each word is encoded once. Those that differ in case or final signs share the work.
+    """
 
     def __init__(self, vocabulary: str, remembered: int = 1_000_000):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer, self.remembered = Tokenizer.from_str(vocabulary), remembered
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.known: dict[str, bytes] = {}
+        entries, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.final = np.zeros(max(entries.values(), default=0) + 1, dtype=bool)
+        if suffix:
+            self.final[[number for entry, number in entries.items() if entry.endswith(suffix)]] = True
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as little-endian 32-bit numbers."""
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", one.ids).tobytes() for one in found]
+
+    def encode_simple(self, words: list[str]) -> list[bytes]:
+        """The same for words that are all letters or all signs.
+
+        They are encoded as one text, which takes less than half the time, and cut after the tokens that end a word.
+        Where a vocabulary doesn't mark these, or lacks some, the words are encoded one by one.
+        """
+        found = self.encode([" ".join(words)])[0]
+        ends = (np.flatnonzero(self.final[np.frombuffer(found, dtype=np.uint32)]) + 1) * 4
+        if len(ends) != len(words):
+            return self.encode(words)
+        ends = ends.tolist()
+        return [found[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+    def learn(self, words: list[str], encode: Callable[[list[str]], list[bytes]]) -> None:
+        new = [word for word in words if word not in self.known]
+        self.known.update(zip(new, encode(new), strict=True))
+
+    def documents(self, texts: Iterable[str], end: bytes) -> Iterator[bytes]:
+        """The ids of each text, followed by ``end``."""
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        self.known |= {"": b"", END: end}
+        whole = "".join(f"{text.replace(END, ' ')} {END} " for text in texts)
+        words = pc.split_pattern(pa.array([whole], pa.large_string()), " ").flatten().dictionary_encode()
+        split = pc.extract_regex(words.dictionary, SIMPLE)
+        simple = split.is_valid()
+        letters, signs = (pc.if_else(simple, pc.struct_field(split, name), None) for name in ("letters", "signs"))
+        letters, signs = pc.utf8_lower(letters).dictionary_encode(), signs.dictionary_encode()
+        others = words.dictionary.filter(pc.invert(simple)).to_pylist()
+        # by way of NumPy, as Arrow's own lists take six times as long
+        parts = [part.dictionary.to_numpy(zero_copy_only=False).tolist() for part in (letters, signs)]
+        for some in parts:
+            self.learn(some, self.encode_simple)
+        self.learn(others, self.encode)
+        # each different word is a list of two parts, the second one empty where it is not simple
+        table = [self.known[part] for part in [*parts[0], *parts[1], *others, ""]]
+        places = np.full((len(simple), 2), len(table) - 1)
+        chosen = simple.to_numpy(zero_copy_only=False)
+        places[chosen, 0] = letters.indices.drop_null().to_numpy()
+        places[chosen, 1] = signs.indices.drop_null().to_numpy() + len(parts[0])
+        places[~chosen, 0] = np.arange(len(others)) + len(parts[0]) + len(parts[1])
+        ids, ends = np.frombuffer(b"".join(table), dtype=np.uint32), np.cumsum([len(part) // 4 for part in table])
+        ids, ends = lists_at(ids, ends, places.ravel())
+        codes = words.indices.to_numpy()
+        ids, ends = lists_at(ids, ends[1::2], codes)
+        last = ends[codes == words.dictionary.index(END).as_py()].tolist()
+        return (ids[start:stop].tobytes() for start, stop in zip([0, *last], last, strict=False))
+
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the words that are not known yet; those that differ in case or final signs share the work."""
-        if len(self) > self.remembered:
-            self.clear()
-        new = {word for word in words if word not in self}
-        parts = {word: (match[1].lower(), match[2]) for word in new if (match := SIMPLE.fullmatch(word))}
-        single = {part for pair in parts.values() for part in pair}.union(word for word in new if word not in parts)
-        single = [part for part in single if part not in self]
-        for word, found in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False), strict=True):
-            self[word] = array("I", found.ids).tobytes()
-        for word, (letters, signs) in parts.items():
-            self[word] = self[letters] + self[signs]
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch cut into parts of about ``PART_BYTES`` of text."""
+    before = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64) // PART_BYTES
+    starts = np.flatnonzero(np.diff(before, prepend=-1)).tolist()
+    return (batch.slice(start, stop - start) for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -171,12 +237,8 @@ def pack_documents(
 
         for batch in batches:
             id_type = batch.schema.field("id").type
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                words = [text.replace("\n", " ").split(" ") for text in texts(part)]
-                known.learn(set().union(*words))
-                for doc, own in zip(part.column("id").to_pylist(), words, strict=True):
-                    ids = b"".join(map(known.__getitem__, own)) + end
+            for part in parts(batch):
+                for doc, ids in zip(part.column("id").to_pylist(), known.documents(texts(part), end), strict=True):
                     packer.add(doc, ids)
                     held += len(ids) // 4
                 if held >= block_tokens:
