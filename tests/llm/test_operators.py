@@ -465,3 +465,15 @@ def test_packing_encodes_simple_words_together():
     known.encode = lambda words: calls.append(words) or encode(words)
     assert list(known.documents(texts, b"\1\0\0\0")) == expected
     assert sorted(len(words) for words in calls) == [1, 1, 4]
+
+
+def test_a_phrase_that_many_paragraphs_share_makes_no_pairs_of_them(spark, monkeypatch):
+    """Made-up paragraphs: 400 begin with the same 30 words and have no others in common, but for one near copy."""
+    notice = prose(1, 30)
+    texts = [notice + " " + prose(100 + number, 110) for number in range(400)]
+    texts.append(texts[7].rsplit(" ", 2)[0] + " other words")
+    pairs, stored = [], paragraphs.stored
+    monkeypatch.setattr(paragraphs, "stored", lambda frame, label: pairs.append((label, stored(frame, label))) or pairs[-1][1])
+    found = similar_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [(row["doc_id"], row["same_as"]) for row in found.collect()] == [(400, 7)]
+    assert sum(frame.count() for label, frame in pairs if label == "paragraph-pairs") < 800

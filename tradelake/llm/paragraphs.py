@@ -6,6 +6,7 @@ paragraphs are one from the start.
 
 Bands miss some pairs. Two similar sets always share one of their first few shingles in a common order, however, so
 paragraphs of different clusters that do are compared as well. No pair that would change the clusters is left out.
+Frequent shingles, such as those of a licence, come last in that order, or all texts with one would be compared.
 """
 
 from __future__ import annotations
@@ -30,6 +31,11 @@ DOCUMENTS = 2_000
 PAIRS = 2_000_000
 #: The upper bits of a paragraph's number, one for each class of shingles: whether it has an odd number of them.
 PARITIES = 48
+#: Frequent shingles are noted in a table of so many places, by the lower bits of their hashes.
+PLACES = 1 << 20
+#: They are counted in one of so many documents, and frequent from a count of ``OFTEN`` different paragraphs there.
+SHARE, OFTEN = 16, 3
+SETS = "paragraph long, shingles array<int>"
 
 
 def paragraph_sizes(text: bytes) -> list[int]:
@@ -137,6 +143,7 @@ def similar_paragraphs(
     ``shingle_words`` words not at all. Rows without an id and missing texts take no part.
     """
     least_words = max(least_words, shingle_words)
+    frequent = np.zeros(PLACES, dtype=bool)
 
     def paragraphs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Of a batch's paragraphs: document, first and last word; their different shingles in order and where each one's end; a number for each."""
@@ -158,6 +165,8 @@ def similar_paragraphs(
         place = np.arange(len(flat), dtype=np.uint64) - np.repeat(ends - size, size).astype(np.uint64)
         whole = np.add.reduceat(flat * (place * MIX | np.uint64(1)), ends - size) if len(size) else flat
         owner = np.repeat(np.arange(len(size)), size)
+        # frequent ones last; any order will do that is the same for all paragraphs
+        flat = flat & np.uint64((1 << 63) - 1) | frequent[flat % np.uint64(PLACES)].astype(np.uint64) << np.uint64(63)
         flat = flat[np.lexsort((flat, owner))]
         new = np.ones(len(flat), dtype=bool)
         new[1:] = (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])
@@ -228,7 +237,7 @@ def similar_paragraphs(
         # written, so that Spark can send it to the paragraphs where it is small
         wanted = stored(pairs.select(F.explode(F.array("one", "two")).alias("wanted")).distinct(), "paragraphs-met")
         # shingles are as large as the texts, so they are found anew for these paragraphs rather than kept for all
-        sets = map_texts(source, shingled, "paragraph long, shingles array<int>", "doc").select("paragraph", "shingles")
+        sets = map_texts(source, shingled, SETS, "doc").select("paragraph", "shingles")
         sets = probably_among(sets, "paragraph", wanted, "wanted")
         # no semi join: Spark would do that one first and shuffle all sets
         sets = sets.join(wanted, F.col("paragraph") == F.col("wanted")).drop("wanted").dropDuplicates(["paragraph"])
@@ -239,6 +248,11 @@ def similar_paragraphs(
         return both.where(alike).select("one", "two")
 
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    some = map_texts(source.where(F.pmod(F.xxhash64("doc"), F.lit(SHARE)) == 0), shingled, SETS, "doc")
+    counts = some.dropDuplicates(["paragraph"]).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    often = counts.where(F.col("count") >= OFTEN).orderBy(F.desc("count"), "shingle").limit(PLACES // 8)
+    # the tasks made from here on get the table with these
+    frequent[often.toPandas()["shingle"].to_numpy(dtype=np.int64) % PLACES] = True
     columns = "first int, last int, paragraph long, bands array<long>, size int, keys array<long>"
     all_paragraphs = stored(map_texts(source, described, columns, "doc"), "paragraphs")
     different = all_paragraphs.select("paragraph", "bands").distinct()
