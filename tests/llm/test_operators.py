@@ -1,12 +1,15 @@
 """Each operator on small rows made up for the test, with missing, empty, repeated and clashing values."""
 
+import gc
 import os
 import random
+import tracemalloc
 import zlib
 from array import array
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -467,6 +470,22 @@ def test_packing_encodes_simple_words_together():
     assert sorted(len(words) for words in calls) == [1, 1, 4]
 
 
+def test_packing_remembers_words_in_little_memory():
+    """Made-up words: what is kept of 60,000 takes less than 100 bytes each, and their ids stay right."""
+    with open(os.path.join(VOCABULARIES, "word_bpe_49k.json"), encoding="utf-8") as file:
+        known = WordIds(file.read())
+    text = " ".join(f"w{number}x" if number % 2 else "".join(chr(97 + int(digit)) for digit in str(number)) for number in range(60_000))
+    expected = array("I", known.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + b"\2\0\0\0"
+    tracemalloc.start()
+    arrow = pa.total_allocated_bytes()
+    assert list(known.documents([text], b"\2\0\0\0")) == [expected]
+    gc.collect()
+    kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert kept < 60_000 * 100
+    assert list(known.documents([text], b"\1\0\0\0")) == [expected[:-4] + b"\1\0\0\0"]
+
+
 def test_a_phrase_that_many_paragraphs_share_makes_no_pairs_of_them(spark, monkeypatch):
     """Made-up paragraphs: 400 begin with the same 30 words and have no others in common, but for one near copy."""
     notice = prose(1, 30)

@@ -29,12 +29,19 @@ def map_texts(
 
     Only these columns reach Python, so further columns may have any name. A missing text arrives as
     an empty one. The result has the id under its own name and type, then ``columns``.
+
+    Python processes outlive their tasks, so each task ends by giving back the memory that Arrow holds in reserve.
     """
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
     schema = StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(columns)])
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), *also
     )
-    return rows.mapInArrow(task, schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(tidy, schema).withColumnRenamed("id", id_col)
 
 
 def map_rows(

@@ -45,6 +45,8 @@ SIMPLE = r"^(?P<letters>[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]+)(?P<sig
 END = "\n"
 #: Bytes of text whose words a task looks up at once.
 PART_BYTES = 1 << 23
+#: Words that are encoded at once; what the tokenizer tells of each takes about a kilobyte.
+WORDS = 1 << 14
 
 
 def lists_at(values: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +59,8 @@ def lists_at(values: np.ndarray, ends: np.ndarray, places: np.ndarray) -> tuple[
 class WordIds:
     """Token ids of texts, from those of their words; a word is what stands between blanks.
 
-    Each word is encoded once. Those that differ in case or final signs share the work.
+    Each word is encoded once. Those that differ in case or final signs share the work. Known words and their ids are
+    kept in Arrow and NumPy arrays, which take far less memory than as many Python objects.
     """
 
     def __init__(self, vocabulary: str, remembered: int = 1_000_000):
@@ -65,60 +68,66 @@ class WordIds:
         self.tokenizer, self.remembered = Tokenizer.from_str(vocabulary), remembered
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.forget()
         entries, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.final = np.zeros(max(entries.values(), default=0) + 1, dtype=bool)
         if suffix:
             self.final[[number for entry, number in entries.items() if entry.endswith(suffix)]] = True
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as little-endian 32-bit numbers."""
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", one.ids).tobytes() for one in found]
+    def forget(self) -> None:
+        """Know nothing but the end of a document, whose id is set later, and the empty word, which has none."""
+        self.known = pa.array([END, ""], pa.large_string())
+        self.ids, self.ends = np.zeros(1, dtype=np.uint32), np.ones(2, dtype=np.int64)
 
-    def encode_simple(self, words: list[str]) -> list[bytes]:
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words one after the other, and where those of each word end."""
+        found = [array("I", one.ids) for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.frombuffer(b"".join(found), dtype=np.uint32), np.cumsum([len(ids) for ids in found], dtype=np.int64)
+
+    def encode_simple(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same for words that are all letters or all signs.
 
         They are encoded as one text, which takes less than half the time, and cut after the tokens that end a word.
         Where a vocabulary doesn't mark these, or lacks some, the words are encoded one by one.
         """
-        found = self.encode([" ".join(words)])[0]
-        ends = (np.flatnonzero(self.final[np.frombuffer(found, dtype=np.uint32)]) + 1) * 4
-        if len(ends) != len(words):
-            return self.encode(words)
-        ends = ends.tolist()
-        return [found[start:end] for start, end in zip([0, *ends], ends, strict=False)]
-
-    def learn(self, words: list[str], encode: Callable[[list[str]], list[bytes]]) -> None:
-        new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, encode(new), strict=True))
+        found, _ = self.encode([" ".join(words)])
+        ends = np.flatnonzero(self.final[found]) + 1
+        return (found, ends) if len(ends) == len(words) else self.encode(words)
+
+    def places(self, words: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Where the different ``words`` stand among the known ones; new ones are encoded and added."""
+        found = pc.index_in(words, value_set=self.known)
+        new = words.filter(found.is_null())
+        places = found.fill_null(0).to_numpy().astype(np.int64)
+        places[found.is_null().to_numpy(zero_copy_only=False)] = np.arange(len(new)) + len(self.known)
+        for at in range(0, len(new), WORDS):
+            # by way of NumPy, as Arrow's own lists take six times as long
+            ids, ends = encode(new.slice(at, WORDS).to_numpy(zero_copy_only=False).tolist())
+            self.ends = np.concatenate([self.ends, ends + len(self.ids)])
+            self.ids = np.concatenate([self.ids, ids])
+        self.known = pa.concat_arrays([self.known, new])
+        return places
 
     def documents(self, texts: Iterable[str], end: bytes) -> Iterator[bytes]:
         """The ids of each text, followed by ``end``."""
         if len(self.known) > self.remembered:
-            self.known.clear()
-        self.known |= {"": b"", END: end}
-        whole = "".join(f"{text.replace(END, ' ')} {END} " for text in texts)
-        words = pc.split_pattern(pa.array([whole], pa.large_string()), " ").flatten().dictionary_encode()
+            self.forget()
+        self.ids[:1] = np.frombuffer(end, dtype=np.uint32)
+        # joined as bytes: one rare letter would make a long string take four bytes for each of its letters
+        whole = b"".join(f"{text.replace(END, ' ')} {END} ".encode() for text in texts)
+        words = pc.split_pattern(pa.array([whole], pa.large_binary()).cast(pa.large_string()), " ").flatten()
+        words = words.dictionary_encode()
         split = pc.extract_regex(words.dictionary, SIMPLE)
         simple = split.is_valid()
         letters, signs = (pc.if_else(simple, pc.struct_field(split, name), None) for name in ("letters", "signs"))
         letters, signs = pc.utf8_lower(letters).dictionary_encode(), signs.dictionary_encode()
-        others = words.dictionary.filter(pc.invert(simple)).to_pylist()
-        # by way of NumPy, as Arrow's own lists take six times as long
-        parts = [part.dictionary.to_numpy(zero_copy_only=False).tolist() for part in (letters, signs)]
-        for some in parts:
-            self.learn(some, self.encode_simple)
-        self.learn(others, self.encode)
-        # each different word is a list of two parts, the second one empty where it is not simple
-        table = [self.known[part] for part in [*parts[0], *parts[1], *others, ""]]
-        places = np.full((len(simple), 2), len(table) - 1)
+        # each different word is two known ones, the second one empty where it is not simple
+        places = np.ones((len(simple), 2), dtype=np.int64)
         chosen = simple.to_numpy(zero_copy_only=False)
-        places[chosen, 0] = letters.indices.drop_null().to_numpy()
-        places[chosen, 1] = signs.indices.drop_null().to_numpy() + len(parts[0])
-        places[~chosen, 0] = np.arange(len(others)) + len(parts[0]) + len(parts[1])
-        ids, ends = np.frombuffer(b"".join(table), dtype=np.uint32), np.cumsum([len(part) // 4 for part in table])
-        ids, ends = lists_at(ids, ends, places.ravel())
+        for column, part in enumerate((letters, signs)):
+            places[chosen, column] = self.places(part.dictionary, self.encode_simple)[part.indices.drop_null().to_numpy()]
+        places[~chosen, 0] = self.places(words.dictionary.filter(pc.invert(simple)), self.encode)
+        ids, ends = lists_at(self.ids, self.ends, places.ravel())
         codes = words.indices.to_numpy()
         ids, ends = lists_at(ids, ends[1::2], codes)
         last = ends[codes == words.dictionary.index(END).as_py()].tolist()
@@ -241,6 +250,7 @@ def pack_documents(
                 for doc, ids in zip(part.column("id").to_pylist(), known.documents(texts(part), end), strict=True):
                     packer.add(doc, ids)
                     held += len(ids) // 4
+                pa.default_memory_pool().release_unused()
                 if held >= block_tokens:
                     packer.pack()
                     held = 0
